@@ -108,8 +108,7 @@ def write_dataset(
             result.status = "ignored"
             return result
         if mode == "error":
-            result.message = f"{final} already exists"
-            return result
+            raise FileExistsError(f"{final} already exists")
     obs = Observation(f"rows-{uuid.uuid4().hex[:8]}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if single_file:
