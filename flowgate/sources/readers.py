@@ -5,7 +5,9 @@ reader ``options`` and an optional DDL ``schema``.  Without a schema, JSON is
 inferred over every matched file, as Spark does: keys missing from a record
 are null, a blank line gives no row, an array of objects gives one row per
 element, text after a complete object is ignored, and any other line becomes
-an all-null row carrying its text in ``_corrupt_record``.  A path ending in
+an all-null row carrying its text in ``_corrupt_record`` (fields that Spark
+managed to parse before the error are dropped, so a malformed line never
+passes for a partial record).  A path ending in
 ``dir/*`` reads files in ``dir`` and one folder below, any extension and gzip
 included, skipping names that start with ``_`` or ``.``.
 """
@@ -15,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgate.context import SpecError
@@ -38,9 +40,36 @@ def read_source(spark: SparkSession, source: SourceSpec) -> DataFrame:
     if source.schema:
         reader = reader.schema(source.schema)
     try:
-        return reader.load(source.path)
+        df = reader.load(source.path)
     except AnalysisException as exc:
         raise SpecError(f"source {source.name!r} cannot be read from {source.path!r}: {exc}") from exc
+    return whole_corrupt_rows(df)
+
+
+def whole_corrupt_rows(df: DataFrame) -> DataFrame:
+    """Null every other field on rows that carry ``_corrupt_record``."""
+    if CORRUPT_COLUMN not in df.columns:
+        return df
+    ok = F.col(CORRUPT_COLUMN).isNull()
+    return df.select(
+        *[F.col(f"`{c}`") if c == CORRUPT_COLUMN else F.when(ok, F.col(f"`{c}`")).alias(c) for c in df.columns]
+    )
+
+
+def corrupt_flag(df: DataFrame) -> Column:
+    """True on rows that carry an unparsable line (false when the source has none).
+
+    Spark refuses a raw JSON scan whose only needed column is the corrupt-record
+    column, so the predicate also requires the other columns to be null, which
+    they always are on such a row.
+    """
+    if CORRUPT_COLUMN not in df.columns:
+        return F.lit(False)
+    flag = F.col(CORRUPT_COLUMN).isNotNull()
+    for c in df.columns:
+        if c != CORRUPT_COLUMN:
+            flag = flag & F.col(f"`{c}`").isNull()
+    return flag
 
 
 def with_source_file(df: DataFrame, column: str = "file_path") -> DataFrame:
