@@ -52,14 +52,19 @@ def display(df: DataFrame) -> DataFrame:
     return df.select(*[as_text(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in df.schema.fields])
 
 
-def read_output(spark: SparkSession, folder: str, schema: StructType | str, fmt: str = "json") -> DataFrame | None:
+def read_output(
+    spark: SparkSession, folder: str, schema: StructType | str, fmt: str = "json", recursive: bool = False
+) -> DataFrame | None:
     """Rows of a written output folder under ``schema``, or None when the folder is missing.
 
     For JSON, unparsable lines are dropped (``DROPMALFORMED``) and blank lines give no rows.
+    ``recursive`` also reads nested folders (such as one folder per micro-batch).
     """
     if not fs.exists(spark, folder):
         return None
     reader = spark.read.format(fmt).schema(schema)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if fmt == "json":
         # Read a literal ``_corrupt_record`` key as data, not as the parser's error column.
         reader = reader.option("mode", "DROPMALFORMED").option("columnNameOfCorruptRecord", "__unparsed")
