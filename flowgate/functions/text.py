@@ -12,9 +12,10 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(values: pd.Series) -> pd.Series:
     """Unicode NFC form of each value (composed accents); nulls stay null."""
     return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else None)

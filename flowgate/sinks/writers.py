@@ -97,7 +97,7 @@ def write_dataset(
     result = WriteResult(path or target, final, "failed")
     if single_file and mode == "append":
         raise SpecError("append cannot be combined with single-file output")
-    if not target.rstrip("/").rsplit("/", 1)[-1]:
+    if not target.rsplit("/", 1)[-1]:
         raise SpecError(f"empty output name for {target!r}: refusing to overwrite the path itself")
     df = for_format(df, fmt)
     if fmt == "csv" and _nested(df):
