@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HLL_LG_K = 14
@@ -20,11 +20,16 @@ QUANTILE_ACCURACY = 10_000
 """Greenwald-Khanna accuracy for ``percentile_approx``: rank error at most n / 10,000."""
 
 
+def _non_empty(c: Column) -> Column:
+    """An injective, never-empty text form: the HLL sketch ignores empty strings."""
+    return F.concat(F.lit("\u0001"), c.cast("string"))
+
+
 def approx_distinct(df: DataFrame, keys: Sequence[str], value: str, alias: str) -> DataFrame:
     """Per group: exact ``rows`` and an HLL estimate of distinct non-null ``value``."""
     return (
         df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("rows"), F.hll_sketch_agg(F.col(value), HLL_LG_K).alias("_sketch"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.hll_sketch_agg(_non_empty(F.col(value)), HLL_LG_K).alias("_sketch"))
         .select(*keys, "rows", F.hll_sketch_estimate("_sketch").cast("bigint").alias(alias))
     )
 
