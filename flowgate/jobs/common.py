@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,17 @@ from flowgate.workspace import read_table
 PERSON_SOURCE = "person_inputs"
 
 
+_TABLES: dict[tuple[int, str, str], DataFrame] = {}
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name)
+    """One of the project's input tables.  They are immutable inputs, so the planned
+    DataFrame (not its data) is reused across jobs of one session."""
+    key = (id(spark.sparkContext._jsc), os.path.abspath(data_dir), name)
+    df = _TABLES.get(key)
+    if df is None:
+        df = _TABLES[key] = read_table(spark, data_dir, name)
+    return df
 
 
 def latest_specs(specs: DataFrame) -> DataFrame:

@@ -142,7 +142,7 @@ HAVING count(DISTINCT (name, email)) >= 2
 def normalized_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted persons sent under several spellings of the same name and email."""
     accepted = validate(_records(spark, data_dir), STANDARD_CHECKS).accepted
-    return spelling_variants(accepted, "name", "email", "batch_id", name_form(F.col("name")), email_form(F.col("email")))
+    return spelling_variants(accepted, "name", "email", "batch_id", name_form, email_form)
 
 
 OFFICE_MATCH_SQL = """
@@ -183,6 +183,7 @@ def age_quantiles_by_office(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of accepted name forms in one office with trigram Jaccard similarity >= 0.8."""
     accepted = validate(_records(spark, data_dir), STANDARD_CHECKS).accepted
-    forms = accepted.select(code_form(F.col("office")).alias("office"), name_form(F.col("name")).alias("form"))
-    forms = forms.where(F.length("form") >= 3)
+    # Normalise distinct (office, name) pairs only, not every row.
+    raw = accepted.select(code_form(F.col("office")).alias("office"), F.col("name")).distinct()
+    forms = raw.select("office", name_form(F.col("name")).alias("form")).where(F.length("form") >= 3)
     return similar_names(forms, "office", "form", 0.8)

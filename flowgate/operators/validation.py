@@ -21,6 +21,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowgate.context import RunContext
 from flowgate.functions.rules import get_rule
@@ -63,7 +64,19 @@ class Failure:
     predicate: Column
 
 
-def _field_type(df: DataFrame, field: str):
+def _field_type(df: DataFrame, field: str, schema=None):
+    """Type of a (possibly dotted) field, resolved case-insensitively like Spark does."""
+    current = schema if schema is not None else df.schema
+    for part in field.split("."):
+        if not isinstance(current, StructType):
+            break
+        matches = [f for f in current.fields if f.name.lower() == part.lower()]
+        if len(matches) != 1:
+            break
+        current = matches[0].dataType
+    else:
+        return current
+    # Anything unusual (arrays of structs, ambiguity, missing names) goes through Spark's analyzer.
     return df.select(F.col(field)).schema.fields[0].dataType
 
 
@@ -79,6 +92,7 @@ def prepare(
     ctx = ctx or RunContext()
     failures: list[Failure] = []
     helpers: list[str] = []
+    schema = df.schema if checks else None
     for check in checks:
         rule = get_rule(check.rule)
         if rule is None:
@@ -98,7 +112,7 @@ def prepare(
             helpers.append(flag)
             predicate = column.isNotNull() & F.col(flag).isNull()
         else:
-            predicate = rule.fails(column, _field_type(df, check.field))
+            predicate = rule.fails(column, _field_type(df, check.field, schema))
         failures.append(Failure(rule.code_for(check.field), F.coalesce(predicate, F.lit(False))))
     return df, failures, helpers
 

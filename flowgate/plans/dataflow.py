@@ -8,8 +8,9 @@ warning; a sink whose input was never published, or whose path list is empty,
 is reported as skipped while every other sink is still written.  In strict
 mode those warnings stop the run before anything is written.
 
-A source that feeds two or more writes is persisted for the duration of its
-dataflow, so JSON is parsed once rather than once per destination; a sink with
+A text source (JSON, CSV) that feeds two or more writes is persisted for the
+duration of its dataflow, so it is parsed once rather than once per
+destination (columnar sources are re-scanned instead); a sink with
 several paths persists its input.  Both are released in a ``finally`` block.
 """
 
@@ -30,6 +31,7 @@ from flowgate.sinks.writers import sink_stem, write_dataset
 from flowgate.sources.readers import read_source
 
 FIXED_NAMES = ("validation_ok", "validation_ko")
+TEXT_FORMATS = ("json", "csv", "text")
 
 
 @dataclass
@@ -145,8 +147,10 @@ def run_dataflow(
     source_paths = [s.path for s in flow.sources if s.name not in (bindings or {})]
     reports: list[SinkReport] = []
     try:
+        text_sources = {s.name for s in flow.sources if (s.format or "json").lower() in TEXT_FORMATS}
         for name, n in writes_per_source.items():
-            if n >= 2 and name in built.sources:
+            # Parsing text twice costs more than caching it; columnar sources are cheaper to re-scan.
+            if n >= 2 and name in built.sources and name in text_sources:
                 persisted.append(built.sources[name].persist(StorageLevel.MEMORY_AND_DISK))
         for name, n in paths_per_input.items():
             if n >= 2 and name not in built.sources:

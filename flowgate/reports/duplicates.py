@@ -37,30 +37,35 @@ def spelling_variants(
     name: str,
     email: str,
     batch: str,
-    name_key: Column,
-    email_key: Column,
+    name_key,
+    email_key,
 ) -> DataFrame:
     """Groups of rows whose normal forms agree but whose raw (name, email) differ.
 
-    One row per (norm_name, norm_email) with at least two distinct raw pairs:
-    ``rows`` (repeats kept), ``variants`` (distinct raw pairs), ``batches``.
-    Rows with a null or empty normal form are left out.
+    ``name_key`` and ``email_key`` map a raw column to its normal form.  One row per
+    (norm_name, norm_email) with at least two distinct raw pairs: ``rows`` (repeats
+    kept), ``variants`` (distinct raw pairs), ``batches``.  Rows with a null or
+    empty normal form are left out.
+
+    Rows are first reduced to distinct raw (name, email, batch) forms with their
+    counts (combined map-side), so the normal forms, NFC included, are computed
+    once per distinct form rather than once per row.
     """
-    keyed = (
-        df.select(name_key.alias("norm_name"), email_key.alias("norm_email"), F.col(name), F.col(email), F.col(batch))
-        .where(
-            F.col("norm_name").isNotNull() & (F.col("norm_name") != "")
-            & F.col("norm_email").isNotNull() & (F.col("norm_email") != "")
-        )
+    forms = df.groupBy(F.col(name).alias("raw_name"), F.col(email).alias("raw_email"), F.col(batch).alias("raw_batch")).agg(
+        F.count(F.lit(1)).alias("n"))
+    keyed = forms.select(
+        name_key(F.col("raw_name")).alias("norm_name"), email_key(F.col("raw_email")).alias("norm_email"),
+        "raw_name", "raw_email", "raw_batch", "n",
+    ).where(
+        F.col("norm_name").isNotNull() & (F.col("norm_name") != "")
+        & F.col("norm_email").isNotNull() & (F.col("norm_email") != "")
     )
-    # Pre-aggregate to distinct raw forms per key, so the key shuffle carries one row per form.
-    forms = keyed.groupBy("norm_name", "norm_email", name, email, batch).agg(F.count(F.lit(1)).alias("n"))
     return (
-        forms.groupBy("norm_name", "norm_email")
+        keyed.groupBy("norm_name", "norm_email")
         .agg(
             F.sum("n").cast("bigint").alias("rows"),
-            F.count_distinct(F.col(name), F.col(email)).cast("bigint").alias("variants"),
-            F.count_distinct(F.col(batch)).cast("bigint").alias("batches"),
+            F.count_distinct(F.col("raw_name"), F.col("raw_email")).cast("bigint").alias("variants"),
+            F.count_distinct(F.col("raw_batch")).cast("bigint").alias("batches"),
         )
         .where(F.col("variants") >= 2)
     )

@@ -2,11 +2,13 @@
 
 These are metadata operations on the same storage Spark reads and writes
 (local disk, HDFS or an object store), made through the session's Hadoop
-configuration.  They need a classic (non-Connect) session.
+configuration.  They need a classic (non-Connect) session.  JVM class handles
+are looked up once per session, since every lookup is a round trip.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -19,14 +21,69 @@ class FileInfo:
     is_dir: bool
 
 
-def _jvm(spark: SparkSession):
-    return spark.sparkContext._jvm
+class _Hadoop:
+    def __init__(self, spark: SparkSession):
+        sc = spark.sparkContext
+        jvm = sc._jvm
+        self.gateway = sc._gateway
+        self.conf = sc._jsc.hadoopConfiguration()
+        self.Path = jvm.org.apache.hadoop.fs.Path
+        self.FileContext = jvm.org.apache.hadoop.fs.FileContext
+        rename = jvm.org.apache.hadoop.fs.Options.Rename
+        self.overwrite = self._options(rename, rename.OVERWRITE)
+        self.no_overwrite = self._options(rename, rename.NONE)
+        self._fs = {}
+        self._fc = {}
+
+    def _options(self, rename, value):
+        arr = self.gateway.new_array(rename, 1)
+        arr[0] = value
+        return arr
+
+    def fs(self, path: str):
+        p = self.Path(path)
+        key = _filesystem_key(path)
+        fs = self._fs.get(key)
+        if fs is None:
+            fs = self._fs[key] = p.getFileSystem(self.conf)
+        return fs, p
+
+    def fc(self, path: str):
+        key = _filesystem_key(path)
+        fc = self._fc.get(key)
+        if fc is None:
+            fs, _ = self.fs(path)
+            fc = self._fc[key] = self.FileContext.getFileContext(fs.getUri(), self.conf)
+        return fc
+
+
+def _filesystem_key(path: str) -> str:
+    """Scheme and authority of a path (``hdfs://nn:8020``), ``""`` for the default file system."""
+    if "://" in path:
+        scheme, rest = path.split("://", 1)
+        return f"{scheme}://{rest.split('/', 1)[0]}"
+    if ":" in path.split("/", 1)[0]:
+        return path.split(":", 1)[0] + ":"
+    return ""
+
+
+_HANDLES: dict[int, _Hadoop] = {}
+
+
+def _hadoop(spark: SparkSession) -> _Hadoop:
+    key = id(spark.sparkContext._jsc)
+    handle = _HANDLES.get(key)
+    if handle is None:
+        handle = _HANDLES[key] = _Hadoop(spark)
+    return handle
 
 
 def _path(spark: SparkSession, path: str):
-    jvm = _jvm(spark)
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+    return _hadoop(spark).fs(path)
+
+
+def _info(status) -> FileInfo:
+    return FileInfo(str(status.getPath().toString()), int(status.getLen()), bool(status.isDirectory()))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -45,7 +102,7 @@ def list_dir(spark: SparkSession, path: str) -> list[FileInfo]:
     fs, p = _path(spark, path)
     if not fs.exists(p):
         return []
-    return [FileInfo(str(s.getPath().toString()), int(s.getLen()), bool(s.isDirectory())) for s in fs.listStatus(p)]
+    return [_info(s) for s in fs.listStatus(p)]
 
 
 def glob(spark: SparkSession, pattern: str) -> list[FileInfo]:
@@ -53,7 +110,7 @@ def glob(spark: SparkSession, pattern: str) -> list[FileInfo]:
     found = fs.globStatus(p)
     if found is None:
         return []
-    return [FileInfo(str(s.getPath().toString()), int(s.getLen()), bool(s.isDirectory())) for s in found]
+    return [_info(s) for s in found]
 
 
 def data_files(spark: SparkSession, folder: str) -> list[FileInfo]:
@@ -69,18 +126,32 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-def rename(spark: SparkSession, src: str, dst: str, overwrite: bool = False) -> None:
+def rename(spark: SparkSession, src: str, dst: str, overwrite: bool = False, make_parent: bool = True) -> None:
     """Move ``src`` to ``dst``; with ``overwrite`` an existing ``dst`` file is replaced atomically."""
-    jvm = _jvm(spark)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    s, d = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
-    fs = d.getFileSystem(conf)
-    fs.mkdirs(d.getParent())
-    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf)
-    gateway = spark.sparkContext._gateway
-    opts = gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE if overwrite else jvm.org.apache.hadoop.fs.Options.Rename.NONE
-    fc.rename(s, d, opts)
+    h = _hadoop(spark)
+    fs, d = h.fs(dst)
+    if make_parent:
+        fs.mkdirs(d.getParent())
+    h.fc(dst).rename(h.Path(src), d, h.overwrite if overwrite else h.no_overwrite)
+
+
+def move_into_own_folder(spark: SparkSession, moves: list[tuple[str, str]], threads: int = 8) -> None:
+    """Move files into a folder this library created, replacing files it put there earlier.
+
+    The moves are independent metadata operations, so they run on a small thread pool.
+    """
+    h = _hadoop(spark)
+
+    def move(pair: tuple[str, str]) -> None:
+        src, dst = pair
+        fs, d = h.fs(dst)
+        if fs.exists(d):
+            fs.delete(d, False)
+        if not fs.rename(h.Path(src), d):
+            raise OSError(f"could not move {src} to {dst}")
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        list(pool.map(move, moves))
 
 
 def write_bytes(spark: SparkSession, path: str, data: bytes, overwrite: bool = True) -> None:
@@ -95,6 +166,6 @@ def write_bytes(spark: SparkSession, path: str, data: bytes, overwrite: bool = T
 
 
 def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created earlier in the same run (staging areas only)."""
+    """Delete a folder or file this library created earlier in the same run."""
     fs, p = _path(spark, path)
     fs.delete(p, True)

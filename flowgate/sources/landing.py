@@ -98,19 +98,25 @@ def land_files(spark: SparkSession, files: DataFrame, lines: DataFrame, root: st
                 .select("upload_id", "text")
                 .write.partitionBy("upload_id")
                 .option("compression", "gzip" if gz else "none")
+                # The staging folder is private, so tasks may commit straight into it in parallel.
+                .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
                 .text(f"{staging}/{'gz' if gz else 'plain'}")
             )
         written = {}
         for kind in ("plain", "gz"):
             for f in fs.glob(spark, f"{staging}/{kind}/upload_id=*/part-*"):
                 written[int(f.path.rsplit("upload_id=", 1)[1].split("/", 1)[0])] = f.path
+        for folder in sorted({f"{root}/{w['file_name']}".rsplit("/", 1)[0] for w in wanted}):
+            fs.mkdirs(spark, folder)
+        moves = []
         for w in wanted:
             target = f"{root}/{w['file_name']}"
             src = written.get(int(w["upload_id"]))
             if src is not None:
-                fs.rename(spark, src, target, overwrite=True)
+                moves.append((src, target))
             else:
                 fs.write_bytes(spark, target, GZIP_EMPTY if w["gz"] else b"", overwrite=True)
+        fs.move_into_own_folder(spark, moves)
     finally:
         if fs.exists(spark, staging):
             fs.delete_own(spark, staging)
