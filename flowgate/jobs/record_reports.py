@@ -10,7 +10,7 @@ from flowgate.jobs.common import table
 from flowgate.operators.validation import STANDARD_CHECKS, validate
 from flowgate.reports.duplicates import exact_copies, similar_names, spelling_variants
 from flowgate.reports.offices import office_match
-from flowgate.reports.quality import code_counts, completeness_profile, daily_quality, rejection_rate
+from flowgate.reports.quality import code_counts, completeness_profile, daily_quality, rejection_rate, utc_wall_clock
 from flowgate.reports.sketches import approx_distinct, approx_quartiles
 
 
@@ -187,3 +187,52 @@ def near_duplicate_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = accepted.select(code_form(F.col("office")).alias("office"), F.col("name")).distinct()
     forms = raw.select("office", name_form(F.col("name")).alias("form")).where(F.length("form") >= 3)
     return similar_names(forms, "office", "form", 0.8)
+
+
+LATE_AFTER_SECONDS = 86_400
+"""A record is late when the sender changed it more than a day before it landed."""
+
+LATE_RECORDS_SQL = """
+SELECT batch_id, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE epoch(landed_at) - epoch(updated_at) > 86400) AS BIGINT) AS late_rows,
+       count(*) FILTER (WHERE epoch(landed_at) - epoch(updated_at) > 86400) / count(*) AS late_share,
+       CAST(max(CASE WHEN epoch(landed_at) - epoch(updated_at) > 86400
+                     THEN floor((epoch(landed_at) - epoch(updated_at)) / 86400) END) AS BIGINT) AS max_days_late
+FROM person_records GROUP BY batch_id
+"""
+
+
+def late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery batch: rows, rows changed by the sender more than a day before landing, and
+    the largest lag in whole days; late corrections are told apart from fresh records."""
+    records = _records(spark, data_dir)
+    lag = F.unix_micros("landed_at") / 1_000_000 - F.unix_micros("updated_at") / 1_000_000
+    late = F.coalesce(lag > F.lit(LATE_AFTER_SECONDS), F.lit(False))
+    return records.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("late_rows"),
+        (F.sum(F.when(late, 1).otherwise(0)) / F.count(F.lit(1))).alias("late_share"),
+        F.max(F.when(late, F.floor(lag / F.lit(LATE_AFTER_SECONDS)))).cast("bigint").alias("max_days_late"),
+    )
+
+
+CLOSED_OFFICE_SQL = """
+SELECT o.office_code, CAST(timezone('UTC', p.landed_at) AS DATE) AS day, CAST(count(*) AS BIGINT) AS rows
+FROM person_records p JOIN offices o ON upper(trim(p.office, ' ')) = o.office_code
+WHERE o.closed_on IS NOT NULL AND CAST(timezone('UTC', p.landed_at) AS DATE) > o.closed_on
+GROUP BY 1, 2
+"""
+
+
+def closed_office_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records still landing for offices after their closing day, per office and UTC landing day.
+
+    Records are first reduced to (sent office, landing day) counts, so only that small table
+    meets the office list.
+    """
+    records = _records(spark, data_dir)
+    offices = table(spark, data_dir, "offices").where(F.col("closed_on").isNotNull())
+    per_day = records.groupBy(F.col("office").alias("raw"), F.to_date(utc_wall_clock(F.col("landed_at"))).alias("day")).agg(
+        F.count(F.lit(1)).alias("n"))
+    matched = per_day.join(offices, code_form(F.col("raw")) == F.col("office_code")).where(F.col("day") > F.col("closed_on"))
+    return matched.groupBy("office_code", "day").agg(F.sum("n").cast("bigint").alias("rows"))
