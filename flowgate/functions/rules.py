@@ -35,7 +35,7 @@ class Rule:
 
     ``fails(column, data_type)`` returns the failure predicate.  ``code`` is a
     template where ``{FIELD}`` is replaced by the upper-cased field name.  A
-    lookup rule (``lookup`` set) instead compares the field with a reference
+    lookup rule (``lookup`` set) instead compares the field with a lookup
     table; see :func:`register_lookup_rule`.
     """
 
@@ -50,7 +50,7 @@ class Rule:
 
 @dataclass(frozen=True)
 class Lookup:
-    """Membership test against the key column of a reference DataFrame.
+    """Membership test against the key column of a lookup DataFrame.
 
     ``normalize`` is applied to the checked field and to the keys alike.  A null
     field passes; a non-null field whose normal form is not a key fails.
@@ -102,7 +102,7 @@ def register_lookup_rule(
     """Register a rule that fails when a non-null field matches no key of ``keys``.
 
     The check runs as a left join against the distinct normalised keys, so the
-    reference table may be of any size; Spark broadcasts it when its measured size
+    lookup table may be of any size; Spark broadcasts it when its measured size
     allows and shuffles otherwise.
     """
     rule = Rule(name, code, lookup=Lookup(keys, key_column, normalize))

@@ -21,7 +21,7 @@ from flowgate.context import RunContext, SpecError
 from flowgate.jobs.common import latest_specs, stored_spec, table
 from flowgate.operators.validation import STANDARD_CHECKS, validate, with_outcome
 from flowgate.plans.dataflow import Built, SinkReport, run_dataflow
-from flowgate.plans.spec import parse_spec, substitute
+from flowgate.plans.spec import Spec, parse_spec, substitute
 from flowgate.results import joined_codes, read_output
 from flowgate.sources import fs
 from flowgate.sources.landing import classify_lines, land_files, present_files, read_pattern, relative_name
@@ -103,11 +103,13 @@ class StandardRun:
         return ok, ko
 
 
-def standard_run(spark: SparkSession, data_dir: str, root: str | None = None, output: str | None = None) -> StandardRun:
+def standard_run(
+    spark: SparkSession, data_dir: str, root: str | None = None, output: str | None = None, spec: Spec | None = None
+) -> StandardRun:
     """Run the stored standard person spec over the landing folder into a fresh output folder."""
     root = root or landing_root(spark, data_dir)
     output = output or new_run_dir(spark, "person-run")
-    spec = substitute(stored_spec(spark, data_dir, "person-standard", 1), {"landing": root, "output": output})
+    spec = substitute(spec or stored_spec(spark, data_dir, "person-standard", 1), {"landing": root, "output": output})
     reports, built = run_dataflow(spark, spec.dataflows[0], RunContext())
     return StandardRun(root, output, reports, built)
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import gzip
 import uuid
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,53 +75,78 @@ def read_pattern(file_name: Column, pattern: str) -> Column:
 GZIP_EMPTY = gzip.compress(b"", mtime=0)
 
 
+@dataclass
+class StagedFiles:
+    """Uploaded content written once, ready to be placed under its landed names."""
+
+    staging: str
+    paths: dict[int, str]
+    gzip: dict[int, bool]
+
+    def place(self, spark: SparkSession, placements: list[tuple[int, str]]) -> None:
+        """Put each staged upload at its target path (a file this library lands), in order given."""
+        moves = []
+        for upload_id, target in placements:
+            src = self.paths.pop(upload_id, None)
+            if src is not None:
+                moves.append((src, target))
+            else:
+                fs.write_bytes(spark, target, GZIP_EMPTY if self.gzip.get(upload_id) else b"", overwrite=True)
+        for folder in sorted({t.rsplit("/", 1)[0] for _, t in moves}):
+            fs.mkdirs(spark, folder)
+        fs.move_into_own_folder(spark, moves)
+
+    def close(self, spark: SparkSession) -> None:
+        """Remove the staging folder (made by :func:`stage_files`)."""
+        if fs.exists(spark, self.staging):
+            fs.delete_own(spark, self.staging)
+
+
+def stage_files(spark: SparkSession, files: DataFrame, lines: DataFrame, staging: str) -> StagedFiles:
+    """Write the content of every upload in ``files`` (upload_id, compression) under ``staging``.
+
+    One parallel write per compression kind, one task per upload: a file's
+    content is its ``lines`` in ``line_no`` order, each ended by a newline,
+    gzip-compressed when ``compression`` is ``'gzip'``.
+    """
+    gz_flag = F.coalesce(F.col("compression") == F.lit("gzip"), F.lit(False))
+    chosen = files.select("upload_id", gz_flag.alias("gz"))
+    wanted = {int(r["upload_id"]): bool(r["gz"]) for r in chosen.collect()}  # one small row per file
+    content = lines.join(chosen, "upload_id")
+    for gz in sorted(set(wanted.values())):
+        (
+            content.where(F.col("gz") == F.lit(gz))
+            .repartition("upload_id")
+            .sortWithinPartitions("upload_id", "line_no")
+            .select("upload_id", "text")
+            .write.partitionBy("upload_id")
+            .option("compression", "gzip" if gz else "none")
+            # The staging folder is private, so tasks may commit straight into it in parallel.
+            .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+            .text(f"{staging}/{'gz' if gz else 'plain'}")
+        )
+    paths = {}
+    for kind in ("plain", "gz"):
+        for f in fs.glob(spark, f"{staging}/{kind}/upload_id=*/part-*"):
+            paths[int(f.path.rsplit("upload_id=", 1)[1].split("/", 1)[0])] = f.path
+    return StagedFiles(staging, paths, wanted)
+
+
 def land_files(spark: SparkSession, files: DataFrame, lines: DataFrame, root: str) -> list[tuple[str, int]]:
     """Write each file of ``files`` (upload_id, file_name, compression) under ``root``.
 
-    A file's content is its ``lines`` in ``line_no`` order, each ended by a
-    newline, gzip-compressed when ``compression`` is ``'gzip'``.  A file with no
-    lines is created empty.  Returns ``(file_name, upload_id)`` of the files landed.
+    A file with no lines is created empty.  Returns ``(file_name, upload_id)`` of the files landed.
     """
     root = root.rstrip("/")
-    staging = f"{root}/_landing-{uuid.uuid4().hex[:12]}"
-    gz_flag = F.coalesce(F.col("compression") == F.lit("gzip"), F.lit(False))
-    chosen = files.select("upload_id", "file_name", gz_flag.alias("gz"))
-    wanted = chosen.collect()  # one small row per file: the rename list
-    if not wanted:
+    names = [(int(r["upload_id"]), r["file_name"]) for r in files.select("upload_id", "file_name").collect()]
+    if not names:
         return []
-    content = lines.join(chosen.select("upload_id", "gz"), "upload_id")
+    staged = stage_files(spark, files, lines, f"{root}/_landing-{uuid.uuid4().hex[:12]}")
     try:
-        for gz in sorted({bool(w["gz"]) for w in wanted}):
-            (
-                content.where(F.col("gz") == F.lit(gz))
-                .repartition("upload_id")
-                .sortWithinPartitions("upload_id", "line_no")
-                .select("upload_id", "text")
-                .write.partitionBy("upload_id")
-                .option("compression", "gzip" if gz else "none")
-                # The staging folder is private, so tasks may commit straight into it in parallel.
-                .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-                .text(f"{staging}/{'gz' if gz else 'plain'}")
-            )
-        written = {}
-        for kind in ("plain", "gz"):
-            for f in fs.glob(spark, f"{staging}/{kind}/upload_id=*/part-*"):
-                written[int(f.path.rsplit("upload_id=", 1)[1].split("/", 1)[0])] = f.path
-        for folder in sorted({f"{root}/{w['file_name']}".rsplit("/", 1)[0] for w in wanted}):
-            fs.mkdirs(spark, folder)
-        moves = []
-        for w in wanted:
-            target = f"{root}/{w['file_name']}"
-            src = written.get(int(w["upload_id"]))
-            if src is not None:
-                moves.append((src, target))
-            else:
-                fs.write_bytes(spark, target, GZIP_EMPTY if w["gz"] else b"", overwrite=True)
-        fs.move_into_own_folder(spark, moves)
+        staged.place(spark, [(u, f"{root}/{name}") for u, name in names])
     finally:
-        if fs.exists(spark, staging):
-            fs.delete_own(spark, staging)
-    return [(w["file_name"], int(w["upload_id"])) for w in wanted]
+        staged.close(spark)
+    return [(name, u) for u, name in names]
 
 
 def classify_lines(text: Column) -> Column:
