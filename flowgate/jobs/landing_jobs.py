@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import threading
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -274,15 +274,38 @@ def schema_drift(spark: SparkSession, data_dir: str, threads: int = 8) -> DataFr
     return spark.createDataFrame(rows, "file_name string, column string, file_type string, source_type string")
 
 
+def _with_landing_schemas(spark: SparkSession, flow, root: str, inferred: dict) -> object:
+    """Give landing-folder sources the schema inferred once for this job.
+
+    The landing folder does not change while the stored specs run, so each
+    source pattern is inferred once rather than once per spec.
+    """
+    sources = []
+    for src in flow.sources:
+        if src.schema is None and src.path.startswith(root):
+            key = (src.path, (src.format or "json").lower())
+            if key not in inferred:
+                try:
+                    inferred[key] = read_source(spark, src).schema
+                except SpecError:
+                    sources.append(src)
+                    continue
+            src = replace(src, schema=inferred[key])
+        sources.append(src)
+    return replace(flow, sources=tuple(sources))
+
+
 def run_all_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the latest version of every stored spec against the landing folder; one row per sink write."""
     root = landing_root(spark, data_dir)
     specs = latest_specs(table(spark, data_dir, "dataflow_specs")).select("spec_name", "spec_json").collect()
+    inferred: dict[tuple[str, str], StructType] = {}
     rows = []
     for row in sorted(specs, key=lambda r: r["spec_name"]):
         out = new_run_dir(spark, "spec-run")
         spec = substitute(parse_spec(row["spec_json"]), {"landing": root, "output": out})
         for flow in spec.dataflows:
+            flow = _with_landing_schemas(spark, flow, root, inferred)
             try:
                 reports, _ = run_dataflow(spark, flow, RunContext())
             except SpecError as exc:

@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowgate.context import SpecError
 
@@ -30,7 +31,7 @@ class SourceSpec:
     name: str
     path: str
     format: str = "json"
-    schema: str | None = None
+    schema: str | StructType | None = None
     options: dict = field(default_factory=dict)
 
 
