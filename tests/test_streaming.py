@@ -72,3 +72,34 @@ def test_replayed_micro_batch_adds_nothing(spark, scratch):
     assert read_output(spark, out.ok, OK_SCHEMA, recursive=True).count() == 1
     assert read_output(spark, out.ko, KO_SCHEMA, recursive=True).count() == 1
     assert read_audit(spark, out.audit).agg(F.sum("rows")).first()[0] == 2
+
+
+def test_stream_equals_batch_when_files_are_only_added(spark, scratch):
+    from collections import Counter
+
+    from flowgate.operators.validation import validate
+    from flowgate.sources.readers import SourceSpec, read_source
+
+    land = f"{scratch}/land"
+    out = ArrivalOutputs(f"{scratch}/ok", f"{scratch}/ko", f"{scratch}/audit")
+    pattern = f"{land}/person/*"
+    # Invented person lines in three files arriving in two waves, including odd lines.
+    waves = [
+        {"a.json": '{"name":"A","age":1,"office":"O1"}\n{"name":"B","office":""}\n\n[{"name":"C","age":3}]\n'},
+        {"b.json": 'oops\n{"name":"D","age":4,"office":"O2"} tail\n', "sub/c.json": '{"age":5,"office":" "}\n'},
+    ]
+    for files in waves:
+        for name, text in files.items():
+            _put(f"{land}/person/{name}", text)
+        run_on_arrival(spark, pattern, SCHEMA, STANDARD_CHECKS, out, f"{scratch}/ck")
+    streamed = read_output(spark, out.ok, OK_SCHEMA, recursive=True).drop("dt").collect()
+    streamed += read_output(spark, out.ko, KO_SCHEMA, recursive=True).drop("dt").collect()
+    batch = validate(read_source(spark, SourceSpec("p", pattern, "json", schema=SCHEMA)), STANDARD_CHECKS)
+    expected = batch.accepted.drop("dt").collect() + batch.rejected.drop("dt").collect()
+
+    def key(r):
+        d = r.asDict()
+        d["arraycoderrorbyfield"] = tuple(d.get("arraycoderrorbyfield") or ())
+        return tuple(sorted(d.items()))
+
+    assert Counter(map(key, streamed)) == Counter(map(key, expected))
