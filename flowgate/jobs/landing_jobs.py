@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import threading
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +23,7 @@ from flowgate.plans.dataflow import Built, SinkReport, run_dataflow
 from flowgate.plans.spec import Spec, parse_spec, substitute
 from flowgate.results import joined_codes, read_output
 from flowgate.sources import fs
+from flowgate.sources.inference import per_file_schemas
 from flowgate.sources.landing import classify_lines, land_files, present_files, read_pattern, relative_name
 from flowgate.sources.readers import CORRUPT_COLUMN, SourceSpec, corrupt_flag, file_inventory, read_source
 from flowgate.workspace import new_run_dir, shared_root
@@ -255,22 +255,23 @@ def corrupt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.where(F.col("kind.corrupt")).select("file_name", "line_no", "text")
 
 
-def schema_drift(spark: SparkSession, data_dir: str, threads: int = 8) -> DataFrame:
-    """Files whose own inferred top-level column types differ from the whole source's."""
+def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files whose own inferred top-level column types differ from the whole source's.
+
+    Every file's own schema comes from one distributed inference over records
+    wrapped per file (see :mod:`flowgate.sources.inference`), not one job per file.
+    """
     root = landing_root(spark, data_dir)
-    source = person_source(spark, root)
-    source_types = {f.name: sql_type(f.dataType) for f in source.schema.fields}
-    files = [r["file_name"] for r in source_file_inventory(spark, data_dir).select("file_name").collect()]
-
-    def drift(name: str) -> list[tuple]:
-        own = spark.read.json(f"{root}/{name}").schema
-        return [
-            (name, f.name, sql_type(f.dataType), source_types.get(f.name))
-            for f in own.fields if sql_type(f.dataType) != source_types.get(f.name)
-        ]
-
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        rows = [row for found in pool.map(drift, files) for row in found]
+    source_types = {f.name: sql_type(f.dataType) for f in person_source(spark, root).schema.fields}
+    lines = spark.read.text(f"{root}/{PERSON_PATTERN}").select(
+        relative_name(spark, F.col("_metadata.file_path"), root).alias("file"), F.col("value").alias("text"))
+    own = per_file_schemas(spark, lines, new_run_dir(spark, "schema-drift"))
+    rows = [
+        (name, f.name, sql_type(f.dataType), source_types.get(f.name))
+        for name, schema in sorted(own.items())
+        for f in schema.fields
+        if sql_type(f.dataType) != source_types.get(f.name)
+    ]
     return spark.createDataFrame(rows, "file_name string, column string, file_type string, source_type string")
 
 
