@@ -57,11 +57,3 @@ def step_function(type_name: str) -> StepFunction | None:
 
 def known_steps() -> frozenset[str]:
     return frozenset(_STEPS)
-
-
-def published_names(step: StepSpec) -> list[str]:
-    """Names a step of a known type publishes (custom steps publish their own name)."""
-    if step.type == "validate_fields":
-        names = ["validation_ok", "validation_ko"]
-        return names + ([f"{step.name}_ok", f"{step.name}_ko"] if step.name else [])
-    return [step.name]

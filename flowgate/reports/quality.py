@@ -26,13 +26,6 @@ def _count_if(predicate: Column) -> Column:
     return F.sum(F.when(predicate, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
 
 
-def _unpivot(row_df: DataFrame, pairs: Sequence[tuple[str, str]], key: str, value: str) -> DataFrame:
-    """Turn the columns of a one-row frame into (key, value) rows, in the given order."""
-    return row_df.select(
-        F.inline(F.array(*[F.struct(F.lit(k).alias(key), F.col(c).alias(value)) for k, c in pairs]))
-    )
-
-
 def failures_per_check(df: DataFrame, checks: Sequence[Check], ctx: RunContext | None = None) -> DataFrame:
     """One row per resolved check, in declared order: ``field``, ``code``, ``failures``."""
     prepared, failures, _ = prepare(df, checks, ctx)

@@ -73,11 +73,6 @@ def corrupt_flag(df: DataFrame) -> Column:
     return flag
 
 
-def with_source_file(df: DataFrame, column: str = "file_path") -> DataFrame:
-    """Add the path of the file each row was read from."""
-    return df.withColumn(column, F.col("_metadata.file_path"))
-
-
 def file_inventory(df: DataFrame) -> DataFrame:
     """Per file feeding a file-based source: ``file_path``, ``size_bytes``, ``rows``.
 
