@@ -166,7 +166,11 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-"""CSV that keeps values exact: quotes doubled, no whitespace stripping, ``""`` distinct from null."""
+"""CSV that keeps values exact: quotes doubled and no whitespace stripping.  Null is written as an
+empty field and ``""`` as a quoted empty field."""
+
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true", "mode": "FAILFAST"}
+"""Reading such CSV back: only an unquoted empty field is null, so ``""`` stays an empty string."""
 
 
 def rejected_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,10 +180,7 @@ def rejected_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected = _rejected(spark, data_dir).select(
         "batch_id", "name", "age", "office", "email", joined_codes(F.col(CODES_COLUMN)).alias("error_text"))
     write_dataset(rejected, target, "csv", "overwrite", CSV_OPTIONS)
-    return (
-        spark.read.schema(rejected.schema).options(**CSV_OPTIONS).option("multiLine", "true")
-        .option("mode", "FAILFAST").csv(target)
-    )
+    return spark.read.schema(rejected.schema).options(**CSV_READ_OPTIONS).csv(target)
 
 
 def declared_format_source(spark: SparkSession, data_dir: str) -> DataFrame:
