@@ -27,6 +27,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from flowgate.sources import fs
 
@@ -56,6 +57,27 @@ def present_files(uploads: DataFrame, as_of: datetime | None = None) -> DataFram
     return latest.where(~gone)
 
 
+def upload_events(uploads: DataFrame) -> DataFrame:
+    """The upload log as time-ordered events: ``at``, ``kind`` (0 lands a file, 1 removes it),
+    ``upload_id``, ``file_name``, ``compression``.
+
+    A deletion is an event only while its upload is still the file's current
+    content: a later upload of the same name at or before ``deleted_at`` makes it
+    moot.  Consume the result with ``toLocalIterator()`` so the driver holds one
+    partition of the log at a time.
+    """
+    by_name = Window.partitionBy("file_name").orderBy("uploaded_at", "upload_id")
+    log = uploads.select(
+        "upload_id", "file_name", "uploaded_at", "deleted_at", "compression",
+        F.lead("uploaded_at").over(by_name).alias("next_at"),
+    )
+    lands = log.select(F.col("uploaded_at").alias("at"), F.lit(0).alias("kind"), "upload_id", "file_name", "compression")
+    removes = log.where(
+        F.col("deleted_at").isNotNull() & (F.col("next_at").isNull() | (F.col("next_at") > F.col("deleted_at")))
+    ).select(F.col("deleted_at").alias("at"), F.lit(1).alias("kind"), "upload_id", "file_name", "compression")
+    return lands.unionByName(removes).orderBy("at", "kind", "upload_id")
+
+
 def read_pattern(file_name: Column, pattern: str) -> Column:
     """True when a source path ``<dir>/*`` reads the landed file ``file_name`` (relative).
 
@@ -75,23 +97,29 @@ def read_pattern(file_name: Column, pattern: str) -> Column:
 GZIP_EMPTY = gzip.compress(b"", mtime=0)
 
 
+def _is_gzip(compression) -> bool:
+    return compression == "gzip"
+
+
 @dataclass
 class StagedFiles:
     """Uploaded content written once, ready to be placed under its landed names."""
 
     staging: str
     paths: dict[int, str]
-    gzip: dict[int, bool]
 
-    def place(self, spark: SparkSession, placements: list[tuple[int, str]]) -> None:
-        """Put each staged upload at its target path (a file this library lands), in order given."""
+    def place(self, spark: SparkSession, placements: list[tuple[int, str, str | None]]) -> None:
+        """Put staged uploads ``(upload_id, target, compression)`` at their targets, in order.
+
+        An upload without lines becomes an empty file (an empty gzip stream when compressed).
+        """
         moves = []
-        for upload_id, target in placements:
+        for upload_id, target, compression in placements:
             src = self.paths.pop(upload_id, None)
             if src is not None:
                 moves.append((src, target))
             else:
-                fs.write_bytes(spark, target, GZIP_EMPTY if self.gzip.get(upload_id) else b"", overwrite=True)
+                fs.write_bytes(spark, target, GZIP_EMPTY if _is_gzip(compression) else b"", overwrite=True)
         for folder in sorted({t.rsplit("/", 1)[0] for _, t in moves}):
             fs.mkdirs(spark, folder)
         fs.move_into_own_folder(spark, moves)
@@ -107,13 +135,14 @@ def stage_files(spark: SparkSession, files: DataFrame, lines: DataFrame, staging
 
     One parallel write per compression kind, one task per upload: a file's
     content is its ``lines`` in ``line_no`` order, each ended by a newline,
-    gzip-compressed when ``compression`` is ``'gzip'``.
+    gzip-compressed when ``compression`` is ``'gzip'``.  The driver only lists
+    the staged files afterwards (file metadata, as for any Spark read).
     """
     gz_flag = F.coalesce(F.col("compression") == F.lit("gzip"), F.lit(False))
     chosen = files.select("upload_id", gz_flag.alias("gz"))
-    wanted = {int(r["upload_id"]): bool(r["gz"]) for r in chosen.collect()}  # one small row per file
     content = lines.join(chosen, "upload_id")
-    for gz in sorted(set(wanted.values())):
+    kinds = [r["gz"] for r in chosen.select("gz").distinct().collect()]
+    for gz in sorted(kinds):
         (
             content.where(F.col("gz") == F.lit(gz))
             .repartition("upload_id")
@@ -129,7 +158,7 @@ def stage_files(spark: SparkSession, files: DataFrame, lines: DataFrame, staging
     for kind in ("plain", "gz"):
         for f in fs.glob(spark, f"{staging}/{kind}/upload_id=*/part-*"):
             paths[int(f.path.rsplit("upload_id=", 1)[1].split("/", 1)[0])] = f.path
-    return StagedFiles(staging, paths, wanted)
+    return StagedFiles(staging, paths)
 
 
 def land_files(spark: SparkSession, files: DataFrame, lines: DataFrame, root: str) -> list[tuple[str, int]]:
@@ -138,15 +167,20 @@ def land_files(spark: SparkSession, files: DataFrame, lines: DataFrame, root: st
     A file with no lines is created empty.  Returns ``(file_name, upload_id)`` of the files landed.
     """
     root = root.rstrip("/")
-    names = [(int(r["upload_id"]), r["file_name"]) for r in files.select("upload_id", "file_name").collect()]
-    if not names:
-        return []
     staged = stage_files(spark, files, lines, f"{root}/_landing-{uuid.uuid4().hex[:12]}")
+    landed = []
     try:
-        staged.place(spark, [(u, f"{root}/{name}") for u, name in names])
+        batch = []
+        for r in files.select("upload_id", "file_name", "compression").toLocalIterator():
+            batch.append((int(r["upload_id"]), f"{root}/{r['file_name']}", r["compression"]))
+            landed.append((r["file_name"], int(r["upload_id"])))
+            if len(batch) >= 10_000:
+                staged.place(spark, batch)
+                batch = []
+        staged.place(spark, batch)
     finally:
         staged.close(spark)
-    return [(name, u) for u, name in names]
+    return landed
 
 
 def classify_lines(text: Column) -> Column:

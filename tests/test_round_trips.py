@@ -30,3 +30,23 @@ def test_rerun_after_every_upload_ends_like_one_run(spark, tiny):
     replayed = Counter(map(tuple, arrival_jobs.upload_and_rerun(spark, tiny).collect()))
     once = Counter(map(tuple, landing_jobs.person_ingest_run(spark, tiny).collect()))
     assert replayed == once
+
+
+def test_arrival_takes_the_first_upload_of_each_name(spark, small):
+    from flowgate.sources.landing import classify_lines, read_pattern
+
+    uploads = spark.read.parquet(f"{small}/uploads.parquet")
+    lines = spark.read.parquet(f"{small}/upload_lines.parquet")
+    first = uploads.groupBy("file_name").agg(
+        F.min_by("upload_id", F.struct("uploaded_at", "upload_id")).alias("upload_id")
+    ).where(read_pattern(F.col("file_name"), "person/*"))
+    expected = lines.join(first, "upload_id").select(classify_lines(F.col("text")).alias("k")).agg(
+        F.sum("k.records")).first()[0]
+    result = arrival_jobs.ingest_on_arrival(spark, small)
+    assert result.count() == expected
+    audit = arrival_jobs.arrival_audit(spark, small)
+    assert audit.agg(F.sum("rows")).first()[0] == expected
+    assert {r.file_name for r in audit.collect()} == {r.file_name for r in first.collect()}
+    codes = Counter(c for r in result.where("outcome = 'KO'").collect() for c in r.codes.split(", "))
+    counts = {r.code: r.rows for r in arrival_jobs.stream_rejection_counts(spark, small).collect()}
+    assert counts == dict(codes)
