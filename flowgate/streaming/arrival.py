@@ -51,9 +51,15 @@ def batch_folder(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/microbatch-{batch_id:09d}"
 
 
-def arrival_stream(spark: SparkSession, pattern: str, schema: StructType | str) -> DataFrame:
+MAX_FILES_PER_TRIGGER = 1000
+"""A backlog of landed files is taken in micro-batches of at most this many files."""
+
+
+def arrival_stream(
+    spark: SparkSession, pattern: str, schema: StructType | str, max_files: int = MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     """A streaming DataFrame of the records in newly landed files, with their file path."""
-    stream = spark.readStream.schema(schema).json(pattern)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).json(pattern)
     return whole_corrupt_rows(stream).withColumn(FILE_COLUMN, F.col("_metadata.file_path"))
 
 
