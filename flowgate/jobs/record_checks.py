@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flowgate.context import RunContext
 from flowgate.functions.field_functions import register_function, unregister_function
-from flowgate.functions.rules import register_lookup_rule, unregister_rule
+from flowgate.functions.rules import register_lookup_rule, register_rule, unregister_rule
 from flowgate.functions.text import code_form
 from flowgate.jobs.common import PERSON_SOURCE, stored_spec, table
 from flowgate.operators.fields import add_fields
@@ -351,3 +351,46 @@ def rejected_for_display(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = rejected.select("name", "age", "office", "email", "tags", "score", "active", "landed_at",
                             joined_codes(F.col(CODES_COLUMN)).alias("error_text"))
     return display(shown)
+
+
+EMAIL_SHAPE = r"^[^@ ]+@[^@ ]+\.[^@ ]+$"
+"""An e-mail address: text without spaces around one '@', with a dot in the domain."""
+
+REGISTERED_RULES_SQL = f"""
+WITH c AS (
+  SELECT
+    count(*) FILTER (WHERE office IS NULL OR trim(office, ' ') = '') AS office_empty,
+    count(*) FILTER (WHERE office IS NOT NULL AND upper(trim(office, ' ')) NOT IN (SELECT office_code FROM offices))
+      AS office_unknown,
+    count(*) FILTER (WHERE email IS NOT NULL AND NOT regexp_matches(email, '{EMAIL_SHAPE}')) AS email_format,
+    count(*) FILTER (WHERE age IS NULL) AS age_null,
+    count(*) FILTER (WHERE age IS NOT NULL AND (age < 0 OR age > 120)) AS age_range
+  FROM person_records)
+SELECT code, CAST(rows AS BIGINT) AS rows FROM (
+  SELECT 'ERR_OFFICE_EMPTY' AS code, office_empty AS rows FROM c
+  UNION ALL SELECT 'ERR_OFFICE_UNKNOWN', office_unknown FROM c
+  UNION ALL SELECT 'ERR_EMAIL_FORMAT', email_format FROM c
+  UNION ALL SELECT 'ERR_AGE_NULL', age_null FROM c
+  UNION ALL SELECT 'ERR_AGE_RANGE', age_range FROM c)
+WHERE rows > 0
+"""
+
+
+def registered_rule_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rule list that names isOfficeCode, isEmail and between0and120, with all three
+    registered: rows carrying each code.
+
+    isOfficeCode is a lookup against the office list; isEmail fails a non-null address that is
+    not shaped like ``local@domain.tld``; between0and120 fails a known age outside 0 to 120.
+    A null value passes all three, so only notEmpty and notNull report missing values.
+    """
+    register_lookup_rule("isOfficeCode", table(spark, data_dir, "offices"), "office_code", "ERR_OFFICE_UNKNOWN",
+                         normalize=code_form)
+    register_rule("isEmail", lambda c, _t: c.isNotNull() & ~c.rlike(EMAIL_SHAPE), "ERR_{FIELD}_FORMAT")
+    register_rule("between0and120", lambda c, _t: c.isNotNull() & ((c < 0) | (c > 120)), "ERR_{FIELD}_RANGE")
+    try:
+        checks = _spec_checks(spark, data_dir, "person-unknown-rule", 2)
+        return code_counts(_records(spark, data_dir), checks).select("code", "rows")
+    finally:
+        for name in ("isOfficeCode", "isEmail", "between0and120"):
+            unregister_rule(name)
