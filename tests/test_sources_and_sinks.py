@@ -13,6 +13,7 @@ from flowgate.sinks.writers import SinkSpec, sink_stem, write_dataset
 from flowgate.sources.landing import classify_lines
 from flowgate.sources.readers import CORRUPT_COLUMN, SourceSpec, corrupt_flag, file_inventory, read_source
 
+# Made-up JSON Lines, malformed on purpose: blank lines, trailing junk, truncated objects, bare values.
 LINES = [
     '{"a":1,"b":"x"}', "", "   ", "\t", "{}}", '{"a":2} junk', '{"a":3}{"a":4}', '{"a":', "hello", "42", "null",
     '[{"a":5},{"a":6}]', "[]", "[1,2]", "{", '  "a": 7,', "}", '{"a": 9, "b": {"c":', '[null]',

@@ -64,6 +64,7 @@ def test_each_file_is_taken_once_across_restarts(spark, scratch):
 
 def test_replayed_micro_batch_adds_nothing(spark, scratch):
     out = ArrivalOutputs(f"{scratch}/ok", f"{scratch}/ko", f"{scratch}/audit")
+    # A made-up micro-batch: one valid and one invalid person row from one file.
     batch = spark.createDataFrame(
         [("Ana", 3, "X", None, "file:/x/a.json"), (None, None, "", None, "file:/x/a.json")],
         SCHEMA + ", source_file STRING")

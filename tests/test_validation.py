@@ -15,6 +15,7 @@ from flowgate.operators.validation import CODES_COLUMN, STANDARD_CHECKS, Check,
 
 SCHEMA = "id BIGINT, s STRING, n BIGINT, d DOUBLE, b BOOLEAN, tags ARRAY<STRING>, address STRUCT<city: STRING>"
 
+# Made-up values covering nulls, blanks, white space other than U+0020, NaN and nested values.
 ROWS = [
     (1, None, None, None, None, None, None),
     (2, "", 0, 0.0, False, [], {"city": None}),
