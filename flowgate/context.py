@@ -30,6 +30,9 @@ class RunContext:
     run_ts: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
     strict: bool = False
     options: dict = field(default_factory=dict)
+    rules: dict = field(default_factory=dict)
+    functions: dict = field(default_factory=dict)
+    steps: dict = field(default_factory=dict)
     messages: list = field(default_factory=list)
 
     def stamp(self) -> Column:

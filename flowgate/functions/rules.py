@@ -82,31 +82,45 @@ _RULES: dict[str, Rule] = {
 BUILTIN_RULES = frozenset(_RULES)
 
 
-def register_rule(name: str, fails: Predicate, code: str) -> Rule:
-    """Register a column rule; ``fails(column, data_type)`` returns the failure predicate.
+def column_rule(name: str, fails: Predicate, code: str) -> Rule:
+    """A rule whose ``fails(column, data_type)`` returns the failure predicate.
 
     A predicate that yields null counts as passing, never as both passing and failing.
     """
-    rule = Rule(name, code, fails=fails)
-    _RULES[name] = rule
-    return rule
+    return Rule(name, code, fails=fails)
 
 
-def register_lookup_rule(
+def lookup_rule(
     name: str,
     keys: DataFrame,
     key_column: str,
     code: str,
     normalize: Callable[[Column], Column] = lambda c: c,
 ) -> Rule:
-    """Register a rule that fails when a non-null field matches no key of ``keys``.
+    """A rule that fails when a non-null field matches no key of ``keys``.
 
     The check runs as a left join against the distinct normalised keys, so the
     lookup table may be of any size; Spark broadcasts it when its measured size
     allows and shuffles otherwise.
     """
-    rule = Rule(name, code, lookup=Lookup(keys, key_column, normalize))
-    _RULES[name] = rule
+    return Rule(name, code, lookup=Lookup(keys, key_column, normalize))
+
+
+def register_rule(name: str, fails: Predicate, code: str) -> Rule:
+    """Make a column rule (see :func:`column_rule`) available to every spec of the session."""
+    rule = _RULES[name] = column_rule(name, fails, code)
+    return rule
+
+
+def register_lookup_rule(
+    name: str,
+    keys: DataFrame,
+    key_column: str,
+    code: str,
+    normalize: Callable[[Column], Column] = lambda c: c,
+) -> Rule:
+    """Make a lookup rule (see :func:`lookup_rule`) available to every spec of the session."""
+    rule = _RULES[name] = lookup_rule(name, keys, key_column, code, normalize)
     return rule
 
 
@@ -116,8 +130,10 @@ def unregister_rule(name: str) -> None:
     _RULES.pop(name, None)
 
 
-def get_rule(name: str) -> Rule | None:
-    """The rule of that exact name (case matters), or None when unknown."""
+def get_rule(name: str, extra: dict | None = None) -> Rule | None:
+    """The rule of that exact name (case matters), from ``extra`` first, or None when unknown."""
+    if extra and name in extra:
+        return extra[name]
     return _RULES.get(name)
 
 

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgate.context import RunContext
-from flowgate.functions.field_functions import register_function, unregister_function
-from flowgate.functions.rules import register_lookup_rule, register_rule, unregister_rule
+from flowgate.functions.rules import column_rule, lookup_rule
 from flowgate.functions.text import code_form
 from flowgate.jobs.common import PERSON_SOURCE, stored_spec, table
 from flowgate.operators.fields import add_fields
@@ -24,7 +23,7 @@ from flowgate.operators.validation import (
 )
 from flowgate.plans.dataflow import build
 from flowgate.plans.spec import StepSpec
-from flowgate.plans.steps import register_transformation, step_function, unregister_transformation
+from flowgate.plans.steps import step_function
 from flowgate.reports.quality import code_counts, failures_per_check
 from flowgate.results import display, joined_codes
 
@@ -252,12 +251,11 @@ def office_code_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     through a left join on the distinct codes; a null office passes it.
     """
     offices = table(spark, data_dir, "offices")
-    register_lookup_rule("isOfficeCode", offices, "office_code", "ERR_OFFICE_UNKNOWN", normalize=code_form)
-    try:
-        checks = _spec_checks(spark, data_dir, "person-unknown-rule", 2)
-        rejected = validate(_records(spark, data_dir), checks).rejected
-    finally:
-        unregister_rule("isOfficeCode")
+    ctx = RunContext(rules={
+        "isOfficeCode": lookup_rule("isOfficeCode", offices, "office_code", "ERR_OFFICE_UNKNOWN", normalize=code_form),
+    })
+    checks = _spec_checks(spark, data_dir, "person-unknown-rule", 2)
+    rejected = validate(_records(spark, data_dir), checks, ctx).rejected
     return rejected.select("batch_id", "office", "age", joined_codes(F.col(CODES_COLUMN)).alias("codes"))
 
 
@@ -313,12 +311,8 @@ WHERE NOT (office IS NULL OR trim(office, ' ') = '') AND age IS NOT NULL AND nam
 
 def run_label_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """A registered field function, ``run_label``, inside a stored spec with nested-field rules."""
-    ctx = RunContext(options={"run_label": RUN_LABEL})
-    register_function("run_label", lambda c: F.lit(c.options["run_label"]))
-    try:
-        ok = _bound_run(spark, data_dir, "person-nested-checks", 1, ctx)["ok_with_date"]
-    finally:
-        unregister_function("run_label")
+    ctx = RunContext(options={"run_label": RUN_LABEL}, functions={"run_label": lambda c: F.lit(c.options["run_label"])})
+    ok = _bound_run(spark, data_dir, "person-nested-checks", 1, ctx)["ok_with_date"]
     return ok.select("batch_id", "name", "email", "address", "batch_tag")
 
 
@@ -334,11 +328,7 @@ def _drop_duplicates_step(step, datasets, ctx):
 
 def deduplicated_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     """A registered table-level step, ``drop_duplicates``, run by its type name from a stored spec."""
-    register_transformation("drop_duplicates", _drop_duplicates_step)
-    try:
-        datasets = _bound_run(spark, data_dir, "unresolved-steps", 1, RunContext())
-    finally:
-        unregister_transformation("drop_duplicates")
+    datasets = _bound_run(spark, data_dir, "unresolved-steps", 1, RunContext(steps={"drop_duplicates": _drop_duplicates_step}))
     records = _records(spark, data_dir)
     return datasets["dedupe"].select(*records.columns)
 
@@ -384,13 +374,12 @@ def registered_rule_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     not shaped like ``local@domain.tld``; between0and120 fails a known age outside 0 to 120.
     A null value passes all three, so only notEmpty and notNull report missing values.
     """
-    register_lookup_rule("isOfficeCode", table(spark, data_dir, "offices"), "office_code", "ERR_OFFICE_UNKNOWN",
-                         normalize=code_form)
-    register_rule("isEmail", lambda c, _t: c.isNotNull() & ~c.rlike(EMAIL_SHAPE), "ERR_{FIELD}_FORMAT")
-    register_rule("between0and120", lambda c, _t: c.isNotNull() & ((c < 0) | (c > 120)), "ERR_{FIELD}_RANGE")
-    try:
-        checks = _spec_checks(spark, data_dir, "person-unknown-rule", 2)
-        return code_counts(_records(spark, data_dir), checks).select("code", "rows")
-    finally:
-        for name in ("isOfficeCode", "isEmail", "between0and120"):
-            unregister_rule(name)
+    ctx = RunContext(rules={
+        "isOfficeCode": lookup_rule("isOfficeCode", table(spark, data_dir, "offices"), "office_code",
+                                    "ERR_OFFICE_UNKNOWN", normalize=code_form),
+        "isEmail": column_rule("isEmail", lambda c, _t: c.isNotNull() & ~c.rlike(EMAIL_SHAPE), "ERR_{FIELD}_FORMAT"),
+        "between0and120": column_rule(
+            "between0and120", lambda c, _t: c.isNotNull() & ((c < 0) | (c > 120)), "ERR_{FIELD}_RANGE"),
+    })
+    checks = _spec_checks(spark, data_dir, "person-unknown-rule", 2)
+    return code_counts(_records(spark, data_dir), checks, ctx).select("code", "rows")

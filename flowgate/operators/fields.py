@@ -24,7 +24,7 @@ def resolve_fields(fields: Iterable[dict], ctx: RunContext) -> dict[str, tuple[s
     merged: dict[str, tuple[str, Column]] = {}
     for entry in fields:
         name, function = entry["name"], entry["function"]
-        fn = field_function(function)
+        fn = ctx.functions.get(function) or field_function(function)
         if fn is None:
             ctx.warn(f"unknown field function {function!r} gives null text in column {name!r}")
             expr = F.lit(None).cast("string")

@@ -94,7 +94,7 @@ def prepare(
     helpers: list[str] = []
     schema = df.schema if checks else None
     for check in checks:
-        rule = get_rule(check.rule)
+        rule = get_rule(check.rule, ctx.rules)
         if rule is None:
             ctx.warn(f"unknown rule {check.rule!r} on field {check.field!r} never fails")
             continue

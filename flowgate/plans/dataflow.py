@@ -90,7 +90,7 @@ def build(
         datasets[src.name] = sources[src.name] = df
         origins[src.name] = frozenset([src.name])
     for step in flow.steps:
-        fn = step_function(step.type)
+        fn = ctx.steps.get(step.type) or step_function(step.type)
         if fn is None:
             ctx.warn(f"dataflow {flow.name!r}: step {step.name!r} of unknown type {step.type!r} skipped")
             continue

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from flowgate.context import RunContext
+from flowgate.functions.rules import get_rule
 from flowgate.operators.validation import Check, Failure, any_failed, prepare
 
 
@@ -28,8 +29,9 @@ def _count_if(predicate: Column) -> Column:
 
 def failures_per_check(df: DataFrame, checks: Sequence[Check], ctx: RunContext | None = None) -> DataFrame:
     """One row per resolved check, in declared order: ``field``, ``code``, ``failures``."""
+    ctx = ctx or RunContext()
     prepared, failures, _ = prepare(df, checks, ctx)
-    resolved = _resolved_checks(checks, failures)
+    resolved = _resolved_checks(checks, failures, ctx)
     counts = prepared.agg(*[_count_if(f.predicate).alias(f"c{i}") for i, f in enumerate(failures)])
     return counts.select(
         F.inline(
@@ -43,10 +45,8 @@ def failures_per_check(df: DataFrame, checks: Sequence[Check], ctx: RunContext |
     )
 
 
-def _resolved_checks(checks: Sequence[Check], failures: Sequence[Failure]) -> list[Check]:
-    from flowgate.functions.rules import get_rule
-
-    known = [c for c in checks if get_rule(c.rule) is not None]
+def _resolved_checks(checks: Sequence[Check], failures: Sequence[Failure], ctx: RunContext) -> list[Check]:
+    known = [c for c in checks if get_rule(c.rule, ctx.rules) is not None]
     assert len(known) == len(failures)
     return known
 

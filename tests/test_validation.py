@@ -142,3 +142,14 @@ def test_outcome_and_text_codes(sample):
     assert by_id[1] == ("KO", "ERR_S_EMPTY, ERR_N_NULL")
     assert by_id[2] == ("KO", "ERR_S_EMPTY")
     assert by_id[4] == ("OK", "")
+
+
+def test_run_scoped_rules_stay_in_their_run(sample):
+    from flowgate.functions.rules import column_rule, get_rule
+
+    ctx = RunContext(rules={"isShort": column_rule("isShort", lambda c, t: F.length(c) < 2, "ERR_{FIELD}_SHORT")})
+    rejected = validate(sample, [Check("s", "isShort")], ctx).rejected
+    assert rejected.count() > 0
+    assert get_rule("isShort") is None
+    with pytest.warns(UserWarning):
+        assert validate(sample, [Check("s", "isShort")]).rejected.count() == 0
