@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import gzip
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -107,6 +107,7 @@ class StagedFiles:
 
     staging: str
     paths: dict[int, str]
+    placed: set = field(default_factory=set)
 
     def place(self, spark: SparkSession, placements: list[tuple[int, str, str | None]]) -> None:
         """Put staged uploads ``(upload_id, target, compression)`` at their targets, in order.
@@ -123,6 +124,13 @@ class StagedFiles:
         for folder in sorted({t.rsplit("/", 1)[0] for _, t in moves}):
             fs.mkdirs(spark, folder)
         fs.move_into_own_folder(spark, moves)
+        self.placed.update(target for _, target, _ in placements)
+
+    def remove(self, spark: SparkSession, target: str) -> None:
+        """Delete a file this object placed earlier (a later deletion in the upload log)."""
+        if target in self.placed:
+            fs.delete_own(spark, target)
+            self.placed.discard(target)
 
     def close(self, spark: SparkSession) -> None:
         """Remove the staging folder (made by :func:`stage_files`)."""
@@ -130,14 +138,16 @@ class StagedFiles:
             fs.delete_own(spark, self.staging)
 
 
-def stage_files(spark: SparkSession, files: DataFrame, lines: DataFrame, staging: str) -> StagedFiles:
-    """Write the content of every upload in ``files`` (upload_id, compression) under ``staging``.
+def stage_files(spark: SparkSession, files: DataFrame, lines: DataFrame, parent: str) -> StagedFiles:
+    """Write the content of every upload in ``files`` (upload_id, compression) into a new
+    staging folder under ``parent``; :meth:`StagedFiles.close` removes that folder.
 
     One parallel write per compression kind, one task per upload: a file's
     content is its ``lines`` in ``line_no`` order, each ended by a newline,
     gzip-compressed when ``compression`` is ``'gzip'``.  The driver only lists
     the staged files afterwards (file metadata, as for any Spark read).
     """
+    staging = f"{parent.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     gz_flag = F.coalesce(F.col("compression") == F.lit("gzip"), F.lit(False))
     chosen = files.select("upload_id", gz_flag.alias("gz"))
     content = lines.join(chosen, "upload_id")
@@ -167,7 +177,7 @@ def land_files(spark: SparkSession, files: DataFrame, lines: DataFrame, root: st
     A file with no lines is created empty.  Returns ``(file_name, upload_id)`` of the files landed.
     """
     root = root.rstrip("/")
-    staged = stage_files(spark, files, lines, f"{root}/_landing-{uuid.uuid4().hex[:12]}")
+    staged = stage_files(spark, files, lines, root)
     landed = []
     try:
         batch = []
