@@ -74,7 +74,13 @@ def _audited_before(spark: SparkSession, audit: str, batch_id: int) -> set[str]:
 
 
 def _handle_batch(
-    spark: SparkSession, pattern: str, checks: Sequence[Check], out: ArrivalOutputs, batch: DataFrame, batch_id: int
+    spark: SparkSession,
+    pattern: str,
+    checks: Sequence[Check],
+    out: ArrivalOutputs,
+    batch: DataFrame,
+    batch_id: int,
+    audited: dict | None = None,
 ) -> None:
     ctx = RunContext()
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -96,10 +102,16 @@ def _handle_batch(
         listed = {f.path for f in fs.glob(spark, pattern) if not f.is_dir}
         listed |= {g.path for f in fs.glob(spark, pattern) if f.is_dir for g in fs.list_dir(spark, f.path) if not g.is_dir}
         listed = {p for p in listed if not p.rsplit("/", 1)[-1].startswith(("_", "."))}
-        silent = sorted(listed - seen - _audited_before(spark, out.audit, batch_id))
+        # Files audited by earlier micro-batches: read once per query run, then kept up to date.
+        state = audited if audited is not None else {}
+        if state.get("before") != batch_id:
+            state["files"] = _audited_before(spark, out.audit, batch_id)
+        silent = sorted(listed - seen - state["files"])
         empty = spark.createDataFrame([(p, 0, 0, 0, batch_id) for p in silent], AUDIT_SCHEMA)
         per_file.unionByName(empty).write.mode("overwrite").parquet(batch_folder(out.audit, batch_id))
         per_file.unpersist()
+        state["files"] = state["files"] | seen | set(silent)
+        state["before"] = batch_id + 1
     finally:
         batch.unpersist()
 
@@ -114,8 +126,9 @@ def run_on_arrival(
 ) -> None:
     """Process every file that has landed since the last run, then stop (``availableNow``)."""
     stream = arrival_stream(spark, pattern, schema)
+    audited: dict = {}
     query = (
-        stream.writeStream.foreachBatch(lambda df, i: _handle_batch(spark, pattern, checks, out, df, i))
+        stream.writeStream.foreachBatch(lambda df, i: _handle_batch(spark, pattern, checks, out, df, i, audited))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
