@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -296,17 +297,24 @@ def _with_landing_schemas(spark: SparkSession, flow, root: str, inferred: dict)
     return replace(flow, sources=tuple(sources))
 
 
-def run_all_specs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the latest version of every stored spec against the landing folder; one row per sink write."""
+def run_all_specs(spark: SparkSession, data_dir: str, parallel_specs: int = 4) -> DataFrame:
+    """Run the latest version of every stored spec against the landing folder; one row per sink write.
+
+    Specs are independent (each writes into its own fresh output folder and the landing
+    folder is only read), so several run at once; the dataflows of one spec run in order.
+    """
     root = landing_root(spark, data_dir)
     specs = latest_specs(table(spark, data_dir, "dataflow_specs")).select("spec_name", "spec_json").collect()
     inferred: dict[tuple[str, str], StructType] = {}
-    rows = []
-    for row in sorted(specs, key=lambda r: r["spec_name"]):
+    lock = threading.Lock()
+
+    def run_one(row) -> list[tuple]:
         out = new_run_dir(spark, "spec-run")
         spec = substitute(parse_spec(row["spec_json"]), {"landing": root, "output": out})
+        rows = []
         for flow in spec.dataflows:
-            flow = _with_landing_schemas(spark, flow, root, inferred)
+            with lock:
+                flow = _with_landing_schemas(spark, flow, root, inferred)
             try:
                 reports, _ = run_dataflow(spark, flow, RunContext())
             except SpecError as exc:
@@ -314,10 +322,14 @@ def run_all_specs(spark: SparkSession, data_dir: str) -> DataFrame:
                            for s in flow.sinks for p in (s.paths or (None,))]
             for r in reports:
                 path = r.path.replace(out, "${output}") if r.path else None
-                status = "written" if r.status == "written" else ("skipped" if r.status == "skipped" else r.status)
-                rows.append((row["spec_name"], r.dataflow, r.sink_name, path, status, r.rows))
+                rows.append((row["spec_name"], r.dataflow, r.sink_name, path, r.status, r.rows))
+        return rows
+
+    with ThreadPoolExecutor(max_workers=parallel_specs) as pool:
+        results = list(pool.map(run_one, sorted(specs, key=lambda r: r["spec_name"])))
     return spark.createDataFrame(
-        rows, "spec_name string, dataflow string, sink_name string, path string, status string, rows bigint")
+        [row for rows in results for row in rows],
+        "spec_name string, dataflow string, sink_name string, path string, status string, rows bigint")
 
 
 def second_stage_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

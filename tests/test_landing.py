@@ -109,3 +109,19 @@ def test_file_inventory_sizes(spark, small):
     for r in landing_jobs.source_file_inventory(spark, small).collect():
         assert r.size_bytes == os.path.getsize(f"{root}/{r.file_name}")
         assert r.rows > 0
+
+
+def test_all_stored_specs_run(spark, tiny):
+    rows = landing_jobs.run_all_specs(spark, tiny).collect()
+    by_key = {(r.spec_name, r.sink_name, r.path): r for r in rows}
+    outcomes = Counter(r.outcome for r in landing_jobs.person_ingest_run(spark, tiny).collect())
+    assert by_key[("person-standard", "raw-ok", "${output}/events/person")].rows == outcomes["OK"]
+    assert by_key[("person-standard", "raw-ko", "${output}/discards/person")].rows == outcomes["KO"]
+    assert by_key[("unresolved-steps", "deduped", "${output}/unresolved")].status == "skipped"
+    assert by_key[("append-and-ignore", "no-stamp", None)].status == "skipped"
+    assert by_key[("add-fields-overrides", "ok", "${output}/overrides")].status == "failed"
+    assert not any(r.spec_name == "empty" for r in rows)
+    has_contractors = any(
+        r.file_name.startswith("contractor/") for r in spark.read.parquet(f"{tiny}/uploads.parquet").collect())
+    if not has_contractors:
+        assert {r.status for r in rows if r.spec_name == "no-rules"} == {"failed"}
