@@ -19,6 +19,7 @@ class FileInfo:
     path: str
     size: int
     is_dir: bool
+    modified_ms: int = 0
 
 
 class _Hadoop:
@@ -83,7 +84,8 @@ def _path(spark: SparkSession, path: str):
 
 
 def _info(status) -> FileInfo:
-    return FileInfo(str(status.getPath().toString()), int(status.getLen()), bool(status.isDirectory()))
+    return FileInfo(str(status.getPath().toString()), int(status.getLen()), bool(status.isDirectory()),
+                    int(status.getModificationTime()))
 
 
 def exists(spark: SparkSession, path: str) -> bool:

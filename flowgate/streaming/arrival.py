@@ -11,7 +11,11 @@ Per micro-batch (``foreachBatch``), with one run time per micro-batch:
   written to ``<ok>/microbatch-<n>`` and ``<ko>/microbatch-<n>``, overwriting
   that micro-batch's folder, so a replayed micro-batch adds no rows;
 * one audit row per file taken (rows, accepted, rejected, micro-batch) goes to
-  ``<audit>/microbatch-<n>``, again idempotently.
+  ``<audit>/microbatch-<n>``, again idempotently.  Files that give no rows never
+  reach the stream's rows; they are found by listing the pattern and claimed
+  only once they were in place before the previous micro-batch ended, so a file
+  landing mid-batch is never claimed early (a file with no rows may be audited
+  one micro-batch late).
 
 :func:`run_rejection_counts` keeps live counts per error code as a stateful
 streaming aggregation whose state is checkpointed; after every micro-batch the
@@ -20,6 +24,7 @@ full updated counts are written to ``<counts>/microbatch-<n>``.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -99,11 +104,18 @@ def _handle_batch(
         # Files that gave no rows (empty or blank) never reach the stream's rows; they are
         # the matched files neither audited earlier nor seen in this micro-batch.
         seen = {r["file_path"] for r in per_file.select("file_path").collect()}
-        listed = {f.path for f in fs.glob(spark, pattern) if not f.is_dir}
-        listed |= {g.path for f in fs.glob(spark, pattern) if f.is_dir for g in fs.list_dir(spark, f.path) if not g.is_dir}
-        listed = {p for p in listed if not p.rsplit("/", 1)[-1].startswith(("_", "."))}
         # Files audited by earlier micro-batches: read once per query run, then kept up to date.
         state = audited if audited is not None else {}
+        # Only files that were already in place when this micro-batch was planned may be claimed:
+        # those changed before the previous micro-batch ended (or before the query started).
+        visible_before = state.get("visible_before", 0)
+        entries = fs.glob(spark, pattern)
+        found = [f for f in entries if not f.is_dir]
+        found += [g for f in entries if f.is_dir for g in fs.list_dir(spark, f.path) if not g.is_dir]
+        listed = {
+            f.path for f in found
+            if not f.path.rsplit("/", 1)[-1].startswith(("_", ".")) and f.modified_ms < visible_before
+        }
         if state.get("before") != batch_id:
             state["files"] = _audited_before(spark, out.audit, batch_id)
         silent = sorted(listed - seen - state["files"])
@@ -112,6 +124,7 @@ def _handle_batch(
         per_file.unpersist()
         state["files"] = state["files"] | seen | set(silent)
         state["before"] = batch_id + 1
+        state["visible_before"] = int(time.time() * 1000)
     finally:
         batch.unpersist()
 
@@ -126,7 +139,7 @@ def run_on_arrival(
 ) -> None:
     """Process every file that has landed since the last run, then stop (``availableNow``)."""
     stream = arrival_stream(spark, pattern, schema)
-    audited: dict = {}
+    audited: dict = {"visible_before": int(time.time() * 1000)}
     query = (
         stream.writeStream.foreachBatch(lambda df, i: _handle_batch(spark, pattern, checks, out, df, i, audited))
         .option("checkpointLocation", checkpoint)
