@@ -26,6 +26,7 @@ from flowgate.results import joined_codes, read_output
 from flowgate.sources import fs
 from flowgate.sources.inference import per_file_schemas
 from flowgate.sources.landing import classify_lines, land_files, present_files, read_pattern, relative_name
+from flowgate.reports.quality import utc_wall_clock
 from flowgate.sources.readers import CORRUPT_COLUMN, SourceSpec, corrupt_flag, file_inventory, read_source
 from flowgate.workspace import new_run_dir, shared_root
 
@@ -276,6 +277,43 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "file_name string, column string, file_type string, source_type string")
 
 
+def _column_paths(schema: StructType, prefix: str = "") -> set[str]:
+    paths = set()
+    for f in schema.fields:
+        path = f"{prefix}{f.name}"
+        paths.add(path)
+        if isinstance(f.dataType, StructType):
+            paths |= _column_paths(f.dataType, path + ".")
+    return paths
+
+
+def schema_changes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day (UTC day of each present file's upload), the column paths, nested members
+    included, that appear or disappear compared with the previous landing day.
+
+    Each day's schema is what its files' records infer together, from one distributed
+    inference grouped by day.  The first day reports every path as appeared.  The
+    reader's ``_corrupt_record`` marker is not a column of the data and is not reported.
+    """
+    root = landing_root(spark, data_dir)
+    present = present_files(table(spark, data_dir, "uploads")).where(
+        read_pattern(F.col("file_name"), PERSON_PATTERN)).select(
+        "file_name", F.to_date(utc_wall_clock(F.col("uploaded_at"))).cast("string").alias("day"))
+    lines = spark.read.text(f"{root}/{PERSON_PATTERN}").select(
+        relative_name(spark, F.col("_metadata.file_path"), root).alias("file_name"), F.col("value").alias("text"))
+    by_day = lines.join(present, "file_name").select(F.col("day").alias("file"), "text")
+    schemas = per_file_schemas(spark, by_day, new_run_dir(spark, "schema-by-day"))
+    rows = []
+    previous: set[str] = set()
+    for day in sorted(schemas):
+        paths = _column_paths(schemas[day])
+        rows += [(day, p, "appeared") for p in sorted(paths - previous)]
+        rows += [(day, p, "disappeared") for p in sorted(previous - paths)]
+        previous = paths
+    return spark.createDataFrame(rows, "day string, column_path string, change string").select(
+        F.col("day").cast("date").alias("day"), "column_path", "change")
+
+
 def _with_landing_schemas(spark: SparkSession, flow, root: str, inferred: dict) -> object:
     """Give landing-folder sources the schema inferred once for this job.
 

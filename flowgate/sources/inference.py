@@ -44,7 +44,9 @@ def per_file_schemas(
 ) -> dict[str, StructType]:
     """The schema each file of ``lines`` (``file``, ``text``) infers on its own.
 
-    ``scratch`` is a folder this call may create and then removes.
+    ``file`` may be any grouping key (a landing day, say): each group's records are
+    inferred together and apart from every other group.  ``scratch`` is a folder
+    under which this call creates, and then removes, its own working folder.
     """
     files = [r["file"] for r in lines.select("file").distinct().collect()]  # file names only
     if not files:

@@ -125,3 +125,36 @@ def test_all_stored_specs_run(spark, tiny):
         r.file_name.startswith("contractor/") for r in spark.read.parquet(f"{tiny}/uploads.parquet").collect())
     if not has_contractors:
         assert {r.status for r in rows if r.spec_name == "no-rules"} == {"failed"}
+
+
+def test_schema_changes_by_day_match_per_day_reads(spark, small):
+    root = landing_jobs.landing_root(spark, small)
+    present = _duck(small, """
+        SELECT file_name, CAST(timezone('UTC', uploaded_at) AS DATE) AS day FROM (
+          SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY uploaded_at DESC, upload_id DESC) rk FROM uploads)
+        WHERE rk = 1 AND deleted_at IS NULL""")
+    by_day = {}
+    for name, day in present:
+        if _reads(name):
+            by_day.setdefault(day, []).append(f"{root}/{name}")
+
+    def paths(schema, prefix=""):
+        out = set()
+        for f in schema.fields:
+            if f.name == "_corrupt_record":
+                continue
+            out.add(prefix + f.name)
+            if hasattr(f.dataType, "fields"):
+                out |= paths(f.dataType, prefix + f.name + ".")
+        return out
+
+    want, previous = set(), set()
+    for day in sorted(by_day):
+        now = paths(spark.read.json(by_day[day]).schema)
+        if not now:
+            continue
+        want |= {(day, p, "appeared") for p in now - previous}
+        want |= {(day, p, "disappeared") for p in previous - now}
+        previous = now
+    got = {(r.day, r.column_path, r.change) for r in landing_jobs.schema_changes_by_day(spark, small).collect()}
+    assert got == want
