@@ -44,9 +44,29 @@ def read_source(spark: SparkSession, source: SourceSpec) -> DataFrame:
         df = reader.load(source.path)
     except AnalysisException as exc:
         raise SpecError(f"source {source.name!r} cannot be read from {source.path!r}: {exc}") from exc
+    if (source.format or "json").lower() == "json" and df.columns == [CORRUPT_COLUMN]:
+        return _only_corrupt_lines(spark, source)
     return whole_corrupt_rows(df)
 
 
+def _only_corrupt_lines(spark: SparkSession, source: SourceSpec) -> DataFrame:
+    """A JSON source whose lines hold no typed field at all.
+
+    Spark refuses any scan of such a source (its only column is the corrupt-record
+    column), so its rows are rebuilt from the lines: one row per record a line
+    gives, carrying the line when it is malformed.
+    """
+    from flowgate.sources.landing import classify_lines
+
+    lines = spark.read.format("text").load(source.path)
+    kinds = lines.select(F.col("value"), classify_lines(F.col("value")).alias("k"))
+    return kinds.select(
+        F.explode(
+            F.array_repeat(F.when(F.col("k.corrupt"), F.col("value")).cast("string"), F.col("k.records").cast("int"))
+        ).alias(CORRUPT_COLUMN)
+    )
+
+
 def whole_corrupt_rows(df: DataFrame) -> DataFrame:
     """Null every other field on rows that carry ``_corrupt_record``."""
     if CORRUPT_COLUMN not in df.columns:

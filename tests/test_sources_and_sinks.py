@@ -6,6 +6,8 @@ import gzip
 import os
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from flowgate.context import SpecError
@@ -115,3 +117,33 @@ def test_csv_takes_codes_as_text_but_refuses_nested(spark, scratch):
     nested = flat.withColumn("tags", F.array(F.lit("x")))
     res = write_dataset(nested, f"{scratch}/csv/bad", "csv", "overwrite")
     assert res.status == "failed" and not os.path.exists(f"{scratch}/csv/bad")
+
+
+# Made-up line shapes a landing file can hold, valid and malformed.
+SHAPES = [
+    '{"a":1}', '{"a":"x","b":[1,2]}', "{}}", '{"a":2} junk', '{"a":3}{"a":4}', '[{"a":5},{"a":6}]', "[]",
+    "[1,2]", "[null]", '{"a":', "hello", "42", "null", "true", '"q"', "", "   ", "{", '  "a": 7,', "}",
+    '{"a": {"c": [1, {"d": 2}]}}', '[{"a":1}, 3]',
+]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.sampled_from(SHAPES), min_size=1, max_size=30))
+def test_line_classifier_agrees_with_the_reader(spark, tmp_path_factory, lines):
+    folder = tmp_path_factory.mktemp("lines")
+    with open(folder / "f.json", "w") as f:
+        f.write("\n".join(lines) + "\n")
+    kinds = spark.createDataFrame([(t,) for t in lines], "text string").select(
+        classify_lines(F.col("text")).alias("k")).agg(
+        F.sum("k.records").alias("records"), F.sum(F.col("k.corrupt").cast("int")).alias("corrupt")).first()
+    try:
+        df = read_source(spark, SourceSpec("p", str(folder / "f.json"), "json"))
+    except Exception:
+        assert kinds.records == 0  # nothing to infer a schema from
+        return
+    rows = df.collect()
+    assert len(rows) == kinds.records
+    if CORRUPT_COLUMN in df.columns:
+        # Without any other malformed line, a bare null reads as an all-null row and Spark adds
+        # no corrupt-record column, so the corrupt counts are compared only when it exists.
+        assert sum(1 for r in rows if r[CORRUPT_COLUMN] is not None) == kinds.corrupt
