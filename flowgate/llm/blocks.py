@@ -17,7 +17,7 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 12 << 20
 BUCKETS_PER_PARTITION = 4
 REQUEST = "bucket int, block long, keys binary, amounts binary"
 ANSWER = "block long, bucket int, answers binary"
@@ -44,8 +44,8 @@ def expand_sorted(packed: bytes) -> np.ndarray:
     return np.cumsum(expand(packed).view(np.uint64))
 
 
-def pack_documents(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Documents as (block, body) rows; body holds doc_id and text of neighbouring documents."""
+def pack_documents(docs: DataFrame, *extra: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Documents as (block, body) rows; body holds doc_id, text and `extra` columns of neighbouring documents."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -74,7 +74,7 @@ def pack_documents(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
         if held:
             yield block()
 
-    return docs.select("doc_id", "text").mapInArrow(pack, "block long, body binary").repartition("block")
+    return docs.select("doc_id", "text", *extra).mapInArrow(pack, "block long, body binary").repartition("block")
 
 
 def unpack(body: bytes) -> pa.Table:
@@ -119,14 +119,14 @@ def combine(asked: DataFrame, reduce: np.ufunc) -> DataFrame:
     return asked.groupBy("bucket").applyInArrow(answer, ANSWER)
 
 
-def answered(blocks: DataFrame, answers: DataFrame, use: Callable[[pa.Table, np.ndarray], pa.Table], schema: str) -> DataFrame:
-    """Apply `use` to each block's documents and to the answers for its sorted distinct keys."""
+def answered(blocks: DataFrame, answers: DataFrame, use: Callable[[bytes, np.ndarray], pa.Table], schema: str) -> DataFrame:
+    """Apply `use` to each block's body and to the answers for its sorted distinct keys."""
 
     def meet(bodies: pa.Table, found: pa.Table) -> pa.Table:
         found = found.sort_by("bucket")
         values = dict(zip(found["bucket"].to_pylist(), found["answers"].to_pylist(), strict=True))
         joined = np.concatenate([np.empty(0, np.int64), *map(expand, values.values())])
-        return pa.concat_tables([use(unpack(body), joined) for body in bodies["body"].to_pylist()])
+        return pa.concat_tables([use(body, joined) for body in bodies["body"].to_pylist()])
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(meet, schema)
 

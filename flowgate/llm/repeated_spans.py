@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowgate.llm.blocks import answered, ask, bucket_bits, combine, documents, pack_documents
+from flowgate.llm.blocks import answered, ask, bucket_bits, combine, documents, pack_documents, unpack
 from flowgate.llm.words import text_bytes, window_hashes, word_hashes
 
 WIDTH = 13
@@ -47,7 +47,8 @@ def remove_repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         first = np.append(True, edges[1:] != edges[:-1]) if len(edges) else np.empty(0, bool)
         return edges[first], ids[first]
 
-    def remove(table: pa.Table, sources: np.ndarray) -> pa.Table:
+    def remove(body: bytes, sources: np.ndarray) -> pa.Table:
+        table = unpack(body)
         texts, bounds, edges, starts, ids = _edges(table, width)
         source = sources[np.unique(edges, return_inverse=True)[1]] if len(edges) else ids
         repeated = source < ids
