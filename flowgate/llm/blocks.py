@@ -15,7 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from flowgate.workspace import new_run_dir
 
 BLOCK_BYTES = 12 << 20
 BUCKETS_PER_PARTITION = 4
@@ -142,5 +144,12 @@ def ask(blocks: DataFrame, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.nd
     return blocks.mapInArrow(make, REQUEST)
 
 
-def documents(spark, data_dir: str) -> DataFrame:
+def saved(df: DataFrame) -> DataFrame:
+    """Write the rows to the cluster's shared folder and read them back, so that no later step computes them again."""
+    path = new_run_dir(df.sparkSession, "corpus")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
