@@ -42,6 +42,19 @@ def _distinct_words(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return bounds, *np.unique(hashes, return_index=True, return_inverse=True)
 
 
+def _spell(texts: list[bytes], bounds: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The words at some places, one text's words in memory at a time."""
+    order = np.argsort(places)
+    cuts = np.searchsorted(places[order], bounds)
+    words = np.empty(len(places), object)
+    for text, start, low, high in zip(texts, bounds[:-1], cuts[:-1], cuts[1:], strict=True):
+        if low < high:
+            own = text.split()
+            for i in order[low:high]:
+                words[i] = own[places[i] - start]
+    return words
+
+
 def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Token ids (doc_id, ids) of every text, as the vocabulary's own encoder gives without special tokens.
 
@@ -55,11 +68,11 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
         for batch in batches:
             for block, body in zip(batch["block"].to_pylist(), batch["body"].to_pylist(), strict=True):
                 table = unpack(body)
-                _, hashes, first, _ = _distinct_words(table)
-                words = b" ".join(text_bytes(table["text"])).split()
+                bounds, hashes, first, _ = _distinct_words(table)
+                words = _spell(text_bytes(table["text"]), bounds, first)
                 owner = (hashes >> np.uint64(64 - bits)).astype(np.int64)
                 buckets, cuts = np.unique(owner, return_index=True)
-                lists = [b" ".join(words[i] for i in part) for part in np.split(first, cuts[1:])] if len(first) else []
+                lists = [b" ".join(part) for part in np.split(words, cuts[1:])] if len(words) else []
                 packed = [zstandard.compress(part, 1) for part in lists]
                 yield pa.RecordBatch.from_pydict({
                     "bucket": pa.array(buckets, pa.int32()), "block": pa.array([block] * len(buckets), pa.int64()), "words": pa.array(packed, pa.binary()),
