@@ -79,7 +79,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: measures of its text, whether it fails the length or repetition rule, and the verdict."""
     docs = documents(spark, data_dir).select("doc_id", "text")
     tried = rules()
-    ordered = order_rules(measure_texts(docs.limit(SAMPLE_ROWS)), tried)
+    sample = spark.createDataFrame(docs.take(SAMPLE_ROWS), docs.schema)
+    ordered = order_rules(measure_texts(sample), tried)
     failed = tried[0].fails | tried[1].fails
     return cascade(measure_texts(docs), ordered).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), "kept",

@@ -28,12 +28,13 @@ ENCODED = "doc_id long, ids array<int>"
 
 
 @cache
-def _tokenizer(vocabulary: str) -> Tokenizer:
+def tokenizer(vocabulary: str) -> Tokenizer:
+    """The encoder of a tokenizer file's content, loaded once in each process."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+    loaded = Tokenizer.from_str(vocabulary)
+    loaded.no_truncation()
+    loaded.no_padding()
+    return loaded
 
 
 def _distinct_words(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -81,7 +82,7 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     def encode_words(group: pa.Table) -> pa.Table:
         lists = [zstandard.decompress(packed).decode().split(" ") for packed in group["words"].to_pylist()]
         table = dict.fromkeys(word for words in lists for word in words)
-        for word, encoding in zip(table, _tokenizer(vocabulary).encode_batch(list(table), add_special_tokens=False), strict=True):
+        for word, encoding in zip(table, tokenizer(vocabulary).encode_batch(list(table), add_special_tokens=False), strict=True):
             table[word] = encoding.ids
         answers = []
         for words in lists:
@@ -120,7 +121,7 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     pieces = pa.array([pieces_by_id.get(i) for i in range(max(pieces_by_id) + 1)], pa.string())
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = _tokenizer(vocabulary).decoder
+        decoder = tokenizer(vocabulary).decoder
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
@@ -140,9 +141,9 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     return encoded.mapInArrow(look_up, T.StructType([*encoded.schema, T.StructField("decoded", T.StringType())]))
 
 
-def read_vocabulary(path: str | None = None) -> str:
-    """Content of a tokenizer file; by default the word vocabulary in the folder TOKENIZER_DIR names."""
-    return Path(path or Path(os.environ["TOKENIZER_DIR"], VOCABULARY)).read_text(encoding="utf-8")
+def read_vocabulary(path: str | None = None, name: str = VOCABULARY) -> str:
+    """Content of a tokenizer file; by default that of `name` in the folder TOKENIZER_DIR names."""
+    return Path(path or Path(os.environ["TOKENIZER_DIR"], name)).read_text(encoding="utf-8")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
