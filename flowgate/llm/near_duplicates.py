@@ -20,6 +20,8 @@ PERCENT = 85
 BANDS, ROWS = 25, 5
 #: A pair whose signatures agree this much less than asked is dropped: six standard errors.
 MARGIN = 0.2
+#: Most differing low bits of two signatures, of which a pair of similarity 0.85 has nine: six standard errors.
+MOST_BITS = 27
 PORTION = 1 << 16
 
 
@@ -51,6 +53,11 @@ def _minima(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def _low_bits(minima: np.ndarray) -> np.ndarray:
+    """The lowest bit of every minimum, in two integers."""
+    return np.packbits(np.append(minima & 1, np.zeros(128 - len(minima))).astype(bool)).view(np.int64)
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
@@ -62,6 +69,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part["doc_id"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()), "same": pa.array([i or None for i in identity], pa.binary()),
                 "signature": pa.array([minima[i].tobytes() if i in minima else None for i in range(len(sets))], pa.binary()),
+                "bits": pa.array([_low_bits(minima[i]) if i in minima else None for i in range(len(sets))], pa.list_(pa.int64())),
             })
 
 
@@ -109,10 +117,11 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     one is kept unless another document has its set. Other columns are ignored.
 
     Equal sets are grouped first. In every band's bucket each document is compared with the smallest one.
-    Buckets that still hold several components have the others compared too, so no link between them is lost.
+    Buckets that still hold several components have the others compared too, so no link between them is lost;
+    the join itself leaves out pairs whose sizes or signature bits are too far apart.
     """
     docs = docs.select("doc_id", "text")
-    every = saved(docs.mapInArrow(_sign, "doc_id long, n_shingles long, same binary, signature binary"))
+    every = saved(docs.mapInArrow(_sign, "doc_id long, n_shingles long, same binary, signature binary, bits array<long>"))
     first = saved(every.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first")))
     signed = every.join(first.where("first is not null").select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     bands = saved(signed.select("doc_id", "signature").mapInArrow(_bands, "doc long, band long"))
@@ -124,10 +133,14 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     placed = shared.join(components, shared.doc == components.node, "left").select("band", "doc", F.coalesce("component", "doc").alias("component"))
     placed = saved(placed)
     mixed = saved(placed.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main < last").select("band", "main"))
-    placed = saved(placed.join(mixed, "band"))
-    others = placed.where("component <> main").select("band", F.col("doc").alias("a"), F.col("component").alias("component_a"))
-    crossing = others.join(placed.withColumnRenamed("doc", "b"), "band").where("component_a <> component and (component = main or a > b)")
-    more = _confirm(crossing.select("a", "b").distinct(), signed, docs)
+    sketches = signed.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "bits")
+    placed = saved(placed.join(mixed, "band").join(sketches, "doc"))
+    others = placed.where("component <> main").select("band", *(F.col(c).alias(f"{c}_a") for c in ("doc", "component", "n", "bits")))
+    close = f"""component_a <> component and (component = main or doc_a > doc)
+        and 100 * least(n_a, n) >= {PERCENT} * greatest(n_a, n)
+        and bit_count(bits_a[0] ^ bits[0]) + bit_count(bits_a[1] ^ bits[1]) <= {MOST_BITS}"""
+    crossing = others.join(placed, "band").where(close).select(F.col("doc_a").alias("a"), F.col("doc").alias("b"))
+    more = _confirm(crossing.distinct(), signed, docs)
     if not more.isEmpty():
         components = saved(connected_components(links.union(more)))
 
