@@ -13,6 +13,7 @@ import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
@@ -355,7 +356,7 @@ def run_all_specs(spark: SparkSession, data_dir: str, parallel_specs: int = 4) -
                 flow = _with_landing_schemas(spark, flow, root, inferred)
             try:
                 reports, _ = run_dataflow(spark, flow, RunContext())
-            except SpecError as exc:
+            except (SpecError, AnalysisException) as exc:  # the other dataflows still run
                 reports = [SinkReport(flow.name, s.name, s.input, "", p, None, "failed", None, str(exc))
                            for s in flow.sinks for p in (s.paths or (None,))]
             for r in reports:

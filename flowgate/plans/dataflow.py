@@ -131,6 +131,7 @@ def run_dataflow(
                 plan.append((sink, stem, p, "skipped", f"input {sink.input!r} was never published"))
             continue
         if not sink.paths:
+            ctx.warn(f"dataflow {flow.name!r}: sink {sink.name!r} has no destination paths; skipped")
             plan.append((sink, stem, None, "skipped", "no destination paths"))
             continue
         for p in sink.paths:
@@ -173,7 +174,7 @@ def run_dataflow(
                 raise
             except Exception as exc:  # a failed write is reported; the other sinks are still written
                 reports.append(SinkReport(flow.name, sink.name, sink.input, stem, p, target, "failed", None,
-                                          str(exc).splitlines()[0][:500]))
+                                          str(exc) or type(exc).__name__))
     finally:
         for df in persisted:
             df.unpersist()
@@ -185,13 +186,21 @@ def run(
     spec: Spec,
     ctx: RunContext | None = None,
     bindings: Mapping[str, DataFrame] | None = None,
+    raise_on_failure: bool = False,
 ) -> list[SinkReport]:
-    """Run every dataflow of ``spec`` in order, one after the other."""
+    """Run every dataflow of ``spec`` in order, one after the other.
+
+    Failed writes are reported, and the other sinks are still written. With ``raise_on_failure`` the run
+    then ends with an error that names them.
+    """
     ctx = ctx or RunContext()
     reports: list[SinkReport] = []
     for flow in spec.dataflows:
         flow_reports, _ = run_dataflow(spark, flow, ctx, bindings)
         reports.extend(flow_reports)
+    failed = [f"{r.target or r.sink_name}: {r.message}" for r in reports if r.status == "failed"]
+    if failed and raise_on_failure:
+        raise RuntimeError(f"{len(failed)} of {len(reports)} writes failed\n" + "\n".join(failed))
     return reports
 
 

@@ -20,7 +20,9 @@ from flowgate.operators.validation import Check, Failure, any_failed, prepare
 
 def utc_wall_clock(ts: Column) -> Column:
     """A zoned timestamp as its UTC wall-clock time, whatever the session time zone."""
-    return F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz"))
+    seconds = F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1_000_000)
+    since_epoch = F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since_epoch
 
 
 def _count_if(predicate: Column) -> Column:

@@ -115,8 +115,10 @@ def write_dataset(
         parent, stem = target.rstrip("/").rsplit("/", 1)
         staging = f"{parent}/_{stem}.staging-{uuid.uuid4().hex[:12]}"
         try:
-            observed.repartition(1).write.format(fmt).options(**options).mode("error").save(staging)
+            observed.repartition(1).write.format(fmt).options(**options).option("maxRecordsPerFile", 0).mode("error").save(staging)
             parts = [f for f in fs.data_files(spark, staging) if f.path.rsplit("/", 1)[-1].startswith("part-")]
+            if len(parts) > 1:
+                raise RuntimeError(f"{len(parts)} part files instead of one for {final}")
             if parts:
                 fs.rename(spark, parts[0].path, final, overwrite=(mode == "overwrite"))
             else:

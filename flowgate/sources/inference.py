@@ -52,7 +52,7 @@ def per_file_schemas(
     if not files:
         return {}
     batches = max(1, math.ceil(len(files) / files_per_job))
-    key = F.concat(F.lit("f"), F.substring(F.sha2(F.col("file"), 256), 1, 24))
+    key = F.concat(F.lit("f"), F.sha2(F.col("file"), 256))
     records = file_records(lines).select(
         (F.abs(F.xxhash64("file")) % batches).alias("batch"),
         F.concat(F.lit('{"'), key, F.lit('":'), F.col("record"), F.lit("}")).alias("value"),

@@ -160,6 +160,7 @@ def stage_files(spark: SparkSession, files: DataFrame, lines: DataFrame, parent:
             .select("upload_id", "text")
             .write.partitionBy("upload_id")
             .option("compression", "gzip" if gz else "none")
+            .option("maxRecordsPerFile", 0)
             # The staging folder is private, so tasks may commit straight into it in parallel.
             .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
             .text(f"{staging}/{'gz' if gz else 'plain'}")
@@ -167,7 +168,10 @@ def stage_files(spark: SparkSession, files: DataFrame, lines: DataFrame, parent:
     paths = {}
     for kind in ("plain", "gz"):
         for f in fs.glob(spark, f"{staging}/{kind}/upload_id=*/part-*"):
-            paths[int(f.path.rsplit("upload_id=", 1)[1].split("/", 1)[0])] = f.path
+            upload_id = int(f.path.rsplit("upload_id=", 1)[1].split("/", 1)[0])
+            if upload_id in paths:
+                raise RuntimeError(f"upload {upload_id} was staged as more than one file")
+            paths[upload_id] = f.path
     return StagedFiles(staging, paths)
 
 

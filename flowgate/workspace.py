@@ -28,7 +28,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder path for one run of a job; nothing is created yet."""
-    return f"{shared_root(spark)}/flowgate/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_root(spark)}/flowgate/{label}-{uuid.uuid4().hex}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str):
