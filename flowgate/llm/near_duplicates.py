@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowgate.llm.blocks import documents, saved
+from flowgate.llm.blocks import answered, ask, bucket_bits, combine, documents, pack_documents, saved, unpack
 from flowgate.llm.components import connected_components
 from flowgate.llm.words import mix, text_bytes, window_hashes, word_hashes
 
@@ -108,6 +108,33 @@ def _confirm(pairs: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
     return saved(likely.select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a long, b long"))
 
 
+def _rare_shingles(docs: DataFrame) -> DataFrame:
+    """The rarest shingles (doc, key, place) of each document: a linked pair of documents shares at least one.
+
+    Shingles are ranked from rare to common, the same way in all documents. Of two sets with a similarity of
+    0.85 or more, each has at least 0.85 of its shingles in common with the other, so its rarest 0.15 and one
+    more can't all be missing there. Shingles that one document alone has are left out.
+    """
+
+    def keys_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(np.concatenate(_shingles(text_bytes(table["text"]))), return_counts=True)
+
+    def rank(body: bytes, counts: np.ndarray) -> pa.Table:
+        table = unpack(body)
+        sets = _shingles(text_bytes(table["text"]))
+        keys = np.unique(np.concatenate(sets))
+        parts = []
+        for doc, own in zip(table["doc_id"].to_pylist(), sets, strict=True):
+            common = counts[np.searchsorted(keys, own)]
+            places = np.lexsort((own, common))[: len(own) - (PERCENT * len(own) + 99) // 100 + 1]
+            found = np.flatnonzero(common[places] > 1)
+            parts.append(pa.table({"doc": pa.array([doc] * len(found), pa.int64()), "key": own[places[found]].view(np.int64), "place": found}))
+        return pa.concat_tables(parts)
+
+    blocks = saved(pack_documents(docs))
+    return answered(blocks, combine(ask(blocks, keys_of, bucket_bits(docs)), np.add), rank, "doc long, key long, place long")
+
+
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """Groups of documents whose sets of five-word shingles have a similarity of 0.85 or more.
 
@@ -117,8 +144,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     one is kept unless another document has its set. Other columns are ignored.
 
     Equal sets are grouped first. In every band's bucket each document is compared with the smallest one.
-    Buckets that still hold several components have the others compared too, so no link between them is lost;
-    the join itself leaves out pairs whose sizes or signature bits are too far apart.
+    Documents of buckets that still hold several components may have further links. These are found by the
+    rarest shingles, so documents that merely share a long common passage don't all meet each other.
     """
     docs = docs.select("doc_id", "text")
     every = saved(docs.mapInArrow(_sign, "doc_id long, n_shingles long, same binary, signature binary, bits array<long>"))
@@ -130,16 +157,21 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     links = _confirm(shared.where("doc <> leader").select(F.col("doc").alias("a"), F.col("leader").alias("b")).distinct(), signed, docs)
     components = saved(connected_components(links))
 
-    placed = shared.join(components, shared.doc == components.node, "left").select("band", "doc", F.coalesce("component", "doc").alias("component"))
-    placed = saved(placed)
-    mixed = saved(placed.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main < last").select("band", "main"))
+    component = F.coalesce("component", "doc").alias("component")
+    placed = saved(shared.join(components, shared.doc == components.node, "left").select("band", "doc", component))
+    mixed = placed.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main < last")
+    unsure = saved(placed.join(mixed, "band").select("doc", "component").distinct())
+    rare = saved(_rare_shingles(docs.join(unsure.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi")))
     sketches = signed.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "bits")
-    placed = saved(placed.join(mixed, "band").join(sketches, "doc"))
-    others = placed.where("component <> main").select("band", *(F.col(c).alias(f"{c}_a") for c in ("doc", "component", "n", "bits")))
+    rare = saved(rare.join(unsure, "doc").join(sketches, "doc").withColumn("left", F.col("n") - F.col("place")))
+    sizes = rare.groupBy("key", "component").count().groupBy("key")
+    main = sizes.agg(F.max_by("component", "count").alias("main"), F.count("*").alias("components")).where("components > 1")
+    rare = saved(rare.join(main.select("key", "main"), "key"))
+    others = rare.where("component <> main").select("key", *(F.col(c).alias(f"{c}_a") for c in ("doc", "component", "n", "left", "bits")))
     close = f"""component_a <> component and (component = main or doc_a > doc)
-        and 100 * least(n_a, n) >= {PERCENT} * greatest(n_a, n)
+        and {100 + PERCENT} * least(left_a, left) >= {PERCENT} * (n_a + n)
         and bit_count(bits_a[0] ^ bits[0]) + bit_count(bits_a[1] ^ bits[1]) <= {MOST_BITS}"""
-    crossing = others.join(placed, "band").where(close).select(F.col("doc_a").alias("a"), F.col("doc").alias("b"))
+    crossing = others.join(rare, "key").where(close).select(F.col("doc_a").alias("a"), F.col("doc").alias("b"))
     more = _confirm(crossing.distinct(), signed, docs)
     if not more.isEmpty():
         components = saved(connected_components(links.union(more)))
