@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 from flowgate.context import RunContext, SpecError
 from flowgate.jobs.common import latest_specs, stored_spec, table
 from flowgate.operators.validation import STANDARD_CHECKS, validate, with_outcome
-from flowgate.plans.dataflow import Built, SinkReport, run_dataflow
+from flowgate.plans.dataflow import Built, SinkReport, run_dataflow, unplanned
 from flowgate.plans.spec import Spec, parse_spec, substitute
 from flowgate.results import joined_codes, read_output
 from flowgate.sources import fs
@@ -357,8 +357,7 @@ def run_all_specs(spark: SparkSession, data_dir: str, parallel_specs: int = 4) -
             try:
                 reports, _ = run_dataflow(spark, flow, RunContext())
             except (SpecError, AnalysisException) as exc:  # the other dataflows still run
-                reports = [SinkReport(flow.name, s.name, s.input, "", p, None, "failed", None, str(exc))
-                           for s in flow.sinks for p in (s.paths or (None,))]
+                reports = unplanned(flow, exc)
             for r in reports:
                 path = r.path.replace(out, "${output}") if r.path else None
                 rows.append((row["spec_name"], r.dataflow, r.sink_name, path, r.status, r.rows))

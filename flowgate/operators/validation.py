@@ -167,6 +167,12 @@ def validate(
     return Split(accepted, rejected)
 
 
+def replay(rejected: DataFrame, checks: Sequence[Check], ctx: RunContext | None = None) -> DataFrame:
+    """Rejected rows that pass ``checks``, with their original codes and run time."""
+    prepared, failures, helpers = prepare(rejected, checks, ctx)
+    return prepared.where(~any_failed(failures)).drop(*helpers)
+
+
 def with_outcome(
     df: DataFrame,
     checks: Sequence[Check],

@@ -21,6 +21,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -170,8 +171,6 @@ def run_dataflow(
                                     single_file=sink.single_file, path=p)
                 reports.append(SinkReport(flow.name, sink.name, sink.input, stem, p, res.target, res.status,
                                           res.rows, res.message))
-            except SpecError:
-                raise
             except Exception as exc:  # a failed write is reported; the other sinks are still written
                 reports.append(SinkReport(flow.name, sink.name, sink.input, stem, p, target, "failed", None,
                                           str(exc) or type(exc).__name__))
@@ -181,6 +180,22 @@ def run_dataflow(
     return reports, built
 
 
+class RunFailed(RuntimeError):
+    """The end of a run of which some writes failed; ``reports`` tells of every sink."""
+
+    def __init__(self, reports: list[SinkReport]):
+        failed = [f"{r.dataflow}, {r.sink_name}: {r.message}" for r in reports if r.status == "failed"]
+        super().__init__(f"{len(failed)} of {len(reports)} writes failed\n" + "\n".join(failed))
+        self.reports = reports
+
+
+def unplanned(flow: DataflowSpec, error: Exception) -> list[SinkReport]:
+    """Reports of a dataflow that could not be planned: none of its sinks is written."""
+    message = str(error) or type(error).__name__
+    return [SinkReport(flow.name, s.name, s.input, sink_stem(s), p, None, "failed", None, message)
+            for s in flow.sinks for p in (s.paths or (None,))]
+
+
 def run(
     spark: SparkSession,
     spec: Spec,
@@ -190,17 +205,21 @@ def run(
 ) -> list[SinkReport]:
     """Run every dataflow of ``spec`` in order, one after the other.
 
-    Failed writes are reported, and the other sinks are still written. With ``raise_on_failure`` the run
-    then ends with an error that names them.
+    Failed writes are reported, and the other sinks are still written. A dataflow that cannot be planned, for
+    example because a rule names a missing column, has all its sinks reported as failed; strict mode raises
+    instead. With ``raise_on_failure`` the run ends with a :class:`RunFailed` that names every failure.
     """
     ctx = ctx or RunContext()
     reports: list[SinkReport] = []
     for flow in spec.dataflows:
-        flow_reports, _ = run_dataflow(spark, flow, ctx, bindings)
-        reports.extend(flow_reports)
-    failed = [f"{r.target or r.sink_name}: {r.message}" for r in reports if r.status == "failed"]
-    if failed and raise_on_failure:
-        raise RuntimeError(f"{len(failed)} of {len(reports)} writes failed\n" + "\n".join(failed))
+        try:
+            reports += run_dataflow(spark, flow, ctx, bindings)[0]
+        except (SpecError, AnalysisException) as exc:
+            if ctx.strict:
+                raise
+            reports += unplanned(flow, exc)
+    if raise_on_failure and any(r.status == "failed" for r in reports):
+        raise RunFailed(reports)
     return reports
 
 

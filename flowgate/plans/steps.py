@@ -6,6 +6,7 @@ several.  Built-in steps:
 
 * ``validate_fields`` publishes ``validation_ok`` and ``validation_ko`` (names
   that always follow the latest validation) and ``<name>_ok`` / ``<name>_ko``.
+  ``codesColumn`` and ``stampColumn`` in its params name the added columns.
 * ``add_fields`` publishes its own name.
 """
 
@@ -17,14 +18,17 @@ from pyspark.sql import DataFrame
 
 from flowgate.context import RunContext
 from flowgate.operators.fields import add_fields
-from flowgate.operators.validation import checks_from_spec, validate
+from flowgate.operators.validation import CODES_COLUMN, STAMP_COLUMN, checks_from_spec, validate
 from flowgate.plans.spec import StepSpec
 
 StepFunction = Callable[[StepSpec, Mapping[str, DataFrame], RunContext], dict[str, DataFrame]]
 
 
 def _validate_fields(step: StepSpec, datasets: Mapping[str, DataFrame], ctx: RunContext) -> dict[str, DataFrame]:
-    split = validate(datasets[step.input], checks_from_spec(step.params.get("validations", [])), ctx)
+    split = validate(
+        datasets[step.input], checks_from_spec(step.params.get("validations", [])), ctx,
+        codes_column=step.params.get("codesColumn", CODES_COLUMN), stamp_column=step.params.get("stampColumn", STAMP_COLUMN),
+    )
     out = {"validation_ok": split.accepted, "validation_ko": split.rejected}
     if step.name:
         out[f"{step.name}_ok"] = split.accepted

@@ -7,7 +7,8 @@ are null, a blank line gives no row, an array of objects gives one row per
 element, text after a complete object is ignored, and any other line becomes
 an all-null row carrying its text in ``_corrupt_record`` (fields that Spark
 managed to parse before the error are dropped, so a malformed line never
-passes for a partial record).  A path ending in
+passes for a partial record).  With a declared schema, a value of the wrong
+type is null, its row keeps the other fields, and ``_corrupt_record`` holds the line.  A path ending in
 ``dir/*`` reads files in ``dir`` and one folder below, any extension and gzip
 included, skipping names that start with ``_`` or ``.``.
 """
@@ -68,10 +69,13 @@ def _only_corrupt_lines(spark: SparkSession, source: SourceSpec) -> DataFrame:
 
 
 def whole_corrupt_rows(df: DataFrame) -> DataFrame:
-    """Null every other field on rows that carry ``_corrupt_record``."""
+    """Null every other field on rows whose ``_corrupt_record`` is not a complete object or list of objects."""
+    from flowgate.sources.landing import classify_lines
+
     if CORRUPT_COLUMN not in df.columns:
         return df
-    ok = F.col(CORRUPT_COLUMN).isNull()
+    line = F.col(CORRUPT_COLUMN)
+    ok = line.isNull() | ~classify_lines(line)["corrupt"]
     return df.select(
         *[F.col(f"`{c}`") if c == CORRUPT_COLUMN else F.when(ok, F.col(f"`{c}`")).alias(c) for c in df.columns]
     )

@@ -10,12 +10,12 @@ Per micro-batch (``foreachBatch``), with one run time per micro-batch:
 * accepted rows (plus ``dt``) and rejected rows (plus codes and ``dt``) are
   written to ``<ok>/microbatch-<n>`` and ``<ko>/microbatch-<n>``, overwriting
   that micro-batch's folder, so a replayed micro-batch adds no rows;
-* one audit row per file taken (rows, accepted, rejected, micro-batch) goes to
-  ``<audit>/microbatch-<n>``, again idempotently.  Files that give no rows never
-  reach the stream's rows; they are found by listing the pattern and claimed
-  only once they were in place before the previous micro-batch ended, so a file
-  landing mid-batch is never claimed early (a file with no rows may be audited
-  one micro-batch late).
+* one audit row per file that gave rows (rows, accepted, rejected, micro-batch)
+  goes to ``<audit>/microbatch-<n>``, again idempotently.
+
+Files that give no rows (empty or blank) never reach a micro-batch.  A run takes
+every file that was there when it started, so once it has ended, those of them
+without an audit row are recorded with zeros.
 
 :func:`run_rejection_counts` keeps live counts per error code as a stateful
 streaming aggregation whose state is checkpointed; after every micro-batch the
@@ -24,7 +24,7 @@ full updated counts are written to ``<counts>/microbatch-<n>``.
 
 from __future__ import annotations
 
-import time
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -68,30 +68,30 @@ def arrival_stream(
     return whole_corrupt_rows(stream).withColumn(FILE_COLUMN, F.col("_metadata.file_path"))
 
 
-def _audited_before(spark: SparkSession, audit: str, batch_id: int) -> set[str]:
-    earlier = [
-        f.path for f in fs.list_dir(spark, audit)
-        if f.is_dir and f.path.rsplit("microbatch-", 1)[-1].isdigit() and int(f.path.rsplit("microbatch-", 1)[-1]) < batch_id
-    ]
-    if not earlier:
-        return set()
-    return {r["file_path"] for r in spark.read.schema(AUDIT_SCHEMA).parquet(*earlier).select("file_path").collect()}
+def _present_files(spark: SparkSession, pattern: str) -> list[str]:
+    entries = fs.glob(spark, pattern)
+    found = [f for f in entries if not f.is_dir] + [g for f in entries if f.is_dir for g in fs.list_dir(spark, f.path) if not g.is_dir]
+    return [f.path for f in found if not f.path.rsplit("/", 1)[-1].startswith(("_", "."))]
 
 
-def _handle_batch(
-    spark: SparkSession,
-    pattern: str,
-    checks: Sequence[Check],
-    out: ArrivalOutputs,
-    batch: DataFrame,
-    batch_id: int,
-    audited: dict | None = None,
-) -> None:
+def _audit_files_without_rows(spark: SparkSession, present: list[str], audit: str) -> None:
+    """Record files of a finished run that no micro-batch has seen rows of, under its last micro-batch."""
+    audited = read_audit(spark, audit)
+    last = audited.agg(F.max("batch")).first()[0] or 0
+    files = spark.createDataFrame([(path,) for path in present], "file_path string").distinct()
+    silent = files.join(audited.select("file_path"), "file_path", "left_anti")
+    zeros = [F.lit(0).cast("bigint").alias(c) for c in ("rows", "accepted", "rejected")]
+    rows = silent.select("file_path", *zeros, F.lit(last).cast("bigint").alias("batch")).persist()
+    if not rows.isEmpty():
+        rows.write.parquet(f"{audit.rstrip('/')}/without-rows-{uuid.uuid4().hex}")
+    rows.unpersist()
+
+
+def _handle_batch(checks: Sequence[Check], out: ArrivalOutputs, batch: DataFrame, batch_id: int) -> None:
     ctx = RunContext()
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        records = batch.drop(FILE_COLUMN)
-        split = validate(records, checks, ctx)
+        split = validate(batch.drop(FILE_COLUMN), checks, ctx)
         write_dataset(split.accepted, batch_folder(out.ok, batch_id), "json", "overwrite")
         write_dataset(split.rejected, batch_folder(out.ko, batch_id), "json", "overwrite")
         prepared, failures, _ = prepare(batch, checks, ctx)
@@ -100,31 +100,8 @@ def _handle_batch(
             F.count(F.lit(1)).alias("rows"),
             F.sum(F.when(failed, 0).otherwise(1)).cast("bigint").alias("accepted"),
             F.sum(F.when(failed, 1).otherwise(0)).cast("bigint").alias("rejected"),
-        ).withColumn("batch", F.lit(batch_id).cast("bigint")).persist()
-        # Files that gave no rows (empty or blank) never reach the stream's rows; they are
-        # the matched files neither audited earlier nor seen in this micro-batch.
-        seen = {r["file_path"] for r in per_file.select("file_path").collect()}
-        # Files audited by earlier micro-batches: read once per query run, then kept up to date.
-        state = audited if audited is not None else {}
-        # Only files that were already in place when this micro-batch was planned may be claimed:
-        # those changed before the previous micro-batch ended (or before the query started).
-        visible_before = state.get("visible_before", 0)
-        entries = fs.glob(spark, pattern)
-        found = [f for f in entries if not f.is_dir]
-        found += [g for f in entries if f.is_dir for g in fs.list_dir(spark, f.path) if not g.is_dir]
-        listed = {
-            f.path for f in found
-            if not f.path.rsplit("/", 1)[-1].startswith(("_", ".")) and f.modified_ms < visible_before
-        }
-        if state.get("before") != batch_id:
-            state["files"] = _audited_before(spark, out.audit, batch_id)
-        silent = sorted(listed - seen - state["files"])
-        empty = spark.createDataFrame([(p, 0, 0, 0, batch_id) for p in silent], AUDIT_SCHEMA)
-        per_file.unionByName(empty).write.mode("overwrite").parquet(batch_folder(out.audit, batch_id))
-        per_file.unpersist()
-        state["files"] = state["files"] | seen | set(silent)
-        state["before"] = batch_id + 1
-        state["visible_before"] = int(time.time() * 1000)
+        ).withColumn("batch", F.lit(batch_id).cast("bigint"))
+        per_file.write.mode("overwrite").parquet(batch_folder(out.audit, batch_id))
     finally:
         batch.unpersist()
 
@@ -136,17 +113,19 @@ def run_on_arrival(
     checks: Sequence[Check],
     out: ArrivalOutputs,
     checkpoint: str,
+    max_files: int = MAX_FILES_PER_TRIGGER,
 ) -> None:
     """Process every file that has landed since the last run, then stop (``availableNow``)."""
-    stream = arrival_stream(spark, pattern, schema)
-    audited: dict = {"visible_before": int(time.time() * 1000)}
+    present = _present_files(spark, pattern)
+    stream = arrival_stream(spark, pattern, schema, max_files)
     query = (
-        stream.writeStream.foreachBatch(lambda df, i: _handle_batch(spark, pattern, checks, out, df, i, audited))
+        stream.writeStream.foreachBatch(lambda df, i: _handle_batch(checks, out, df, i))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    _audit_files_without_rows(spark, present, out.audit)
 
 
 def run_rejection_counts(

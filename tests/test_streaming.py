@@ -49,17 +49,30 @@ def test_each_file_is_taken_once_across_restarts(spark, scratch):
     ko = read_output(spark, out.ko, KO_SCHEMA, recursive=True).collect()
     assert [r.name for r in ok] == ["Ana"]
     assert sorted((r.name, tuple(r.arraycoderrorbyfield)) for r in ko if r.name) == [
-        ("Bo", ("ERR_AGE_NULL",))]
+        ("Bo", ("ERR_AGE_NULL",)), ("Cy", ("ERR_OFFICE_EMPTY", "ERR_AGE_NULL"))]
     corrupt = [r for r in ko if r._corrupt_record is not None]
     assert sorted(r._corrupt_record for r in corrupt) == ['42', '{"name":"Cy","age":"old","office":" "}']
-    assert all(r.name is None and r.age is None for r in corrupt)
+    assert sorted((r.name or "", r.age, r.office) for r in corrupt) == [("", None, None), ("Cy", None, " ")]
 
     audit = {os.path.basename(r.file_path): (r.rows, r.accepted, r.rejected, r.batch)
              for r in read_audit(spark, out.audit).collect()}
     assert audit == {"a.json": (2, 1, 1, 0), "b.json": (2, 0, 2, 1), "empty.json": (0, 0, 0, 1)}
 
     counts = {r.code: r.rows for r in latest_counts(spark, f"{scratch}/counts").collect()}
-    assert counts == {"ERR_AGE_NULL": 3, "ERR_OFFICE_EMPTY": 2, "ERR_NAME_NULL": 2}
+    assert counts == {"ERR_AGE_NULL": 3, "ERR_OFFICE_EMPTY": 2, "ERR_NAME_NULL": 1}
+
+
+def test_audit_holds_each_file_once_when_a_backlog_takes_many_micro_batches(spark, scratch):
+    out = ArrivalOutputs(f"{scratch}/ok", f"{scratch}/ko", f"{scratch}/audit")
+    # Invented person lines, one to a file, and one file without any.
+    for name in "abc":
+        _put(f"{scratch}/land/{name}.json", f'{{"name":"{name}","age":3,"office":"X"}}\n')
+    _put(f"{scratch}/land/none.json", "")
+    for _ in range(2):
+        run_on_arrival(spark, f"{scratch}/land/*", SCHEMA, STANDARD_CHECKS, out, f"{scratch}/ck", max_files=1)
+    audit = read_audit(spark, out.audit).collect()
+    assert sorted((os.path.basename(r.file_path), r.rows) for r in audit) == [("a.json", 1), ("b.json", 1), ("c.json", 1), ("none.json", 0)]
+    assert len({r.batch for r in audit if r.rows}) == 3
 
 
 def test_replayed_micro_batch_adds_nothing(spark, scratch):
@@ -69,7 +82,7 @@ def test_replayed_micro_batch_adds_nothing(spark, scratch):
         [("Ana", 3, "X", None, "file:/x/a.json"), (None, None, "", None, "file:/x/a.json")],
         SCHEMA + ", source_file STRING")
     for _ in range(2):
-        _handle_batch(spark, f"{scratch}/nothing/*", STANDARD_CHECKS, out, batch, 7)
+        _handle_batch(STANDARD_CHECKS, out, batch, 7)
     assert read_output(spark, out.ok, OK_SCHEMA, recursive=True).count() == 1
     assert read_output(spark, out.ko, KO_SCHEMA, recursive=True).count() == 1
     assert read_audit(spark, out.audit).agg(F.sum("rows")).first()[0] == 2
