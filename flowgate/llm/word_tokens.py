@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +26,9 @@ from flowgate.llm.words import text_bytes, word_hashes
 
 VOCABULARY = "word_bpe_49k.json"
 ENCODED = "doc_id long, ids array<int>"
+IDS = pa.list_(pa.int32())
+#: Words handed to the encoder at once; its results take far more memory than their ids.
+ENCODED_AT_ONCE = 2000
 
 
 @cache
@@ -56,6 +60,10 @@ def _spell(texts: list[bytes], bounds: np.ndarray, places: np.ndarray) -> np.nda
     return words
 
 
+def _words(packed: bytes) -> list[str]:
+    return zstandard.decompress(packed).decode().split(" ")
+
+
 def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Token ids (doc_id, ids) of every text, as the vocabulary's own encoder gives without special tokens.
 
@@ -80,29 +88,33 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
                 })
 
     def encode_words(group: pa.Table) -> pa.Table:
-        lists = [zstandard.decompress(packed).decode().split(" ") for packed in group["words"].to_pylist()]
-        table = dict.fromkeys(word for words in lists for word in words)
-        for word, encoding in zip(table, tokenizer(vocabulary).encode_batch(list(table), add_special_tokens=False), strict=True):
-            table[word] = encoding.ids
+        packed_lists = group["words"].to_pylist()
+        places: dict[str, int] = {}
+        for packed in packed_lists:
+            for word in _words(packed):
+                places.setdefault(word, len(places))
+        encoder = tokenizer(vocabulary)
+        encoded = (encoder.encode_batch(part, add_special_tokens=False) for part in batched(places, ENCODED_AT_ONCE))
+        ids = pa.chunked_array([pa.array([word.ids for word in part], IDS) for part in encoded], IDS).combine_chunks()
         answers = []
-        for words in lists:
-            ids = pa.array([table[word] for word in words], pa.list_(pa.int32()))
+        for packed in packed_lists:
+            own = ids.take(pa.array([places[word] for word in _words(packed)]))
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, pa.schema([("ids", ids.type)]), options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                out.write_table(pa.table({"ids": ids}))
+            with pa.ipc.new_stream(sink, pa.schema([("ids", IDS)]), options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_table(pa.table({"ids": own}))
             answers.append(sink.getvalue().to_pybytes())
         return pa.table({"block": group["block"], "bucket": group["bucket"], "ids": pa.array(answers, pa.binary())})
 
     def place(bodies: pa.Table, answers: pa.Table) -> pa.Table:
         answers = dict(zip(answers["bucket"].to_pylist(), answers["ids"].to_pylist(), strict=True))
-        lists = pa.chunked_array([pa.array([], pa.list_(pa.int32())), *(c for b in sorted(answers) for c in unpack(answers[b])["ids"].chunks)])
+        lists = pa.chunked_array([c for b in sorted(answers) for c in unpack(answers[b])["ids"].chunks], IDS).combine_chunks()
         parts = []
         for body in bodies["body"].to_pylist():
             table = unpack(body)
             bounds, _, _, inverse = _distinct_words(table)
             for at in range(0, table.num_rows, 500):
                 edges = bounds[at : at + 501]
-                found = lists.combine_chunks().take(pa.array(inverse[edges[0] : edges[-1]]))
+                found = lists.take(pa.array(inverse[edges[0] : edges[-1]]))
                 ends = np.cumsum(np.append(0, pc.list_value_length(found).to_numpy(zero_copy_only=False)))[edges - edges[0]]
                 parts.append(pa.table({"doc_id": table["doc_id"].slice(at, 500), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found.flatten())}))
         return pa.concat_tables(parts)
@@ -135,7 +147,7 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
                     ends = np.append(0, np.cumsum(known.to_numpy(zero_copy_only=False)))[ends]
                     found = found.filter(known)
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)
-                texts = pc.binary_join(lists, " ") if decoder is None else pa.array([decoder.decode(x) for x in lists.to_pylist()], pa.string())
+                texts = pc.binary_join(lists, " ") if decoder is None else pa.array([decoder.decode(x.as_py()) for x in lists], pa.string())
                 yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, "decoded"])
 
     return encoded.mapInArrow(look_up, T.StructType([*encoded.schema, T.StructField("decoded", T.StringType())]))
