@@ -103,5 +103,5 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many secrets of each kind it holds, and where."""
     found, _ = find_secrets(documents(spark, data_dir).select("doc_id", "text"))
     listed = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("secrets", lambda s, k=rule.kind: s["kind"] == k)).cast("long").alias(f"n_{rule.kind}") for rule in RULES]
+    counts = [F.expr(f"size(filter(secrets, s -> s.kind = '{rule.kind}'))").cast("long").alias(f"n_{rule.kind}") for rule in RULES]
     return found.select("doc_id", *counts, F.sha2(listed, 256).alias("base_sha256"), listed.alias("spans"))
