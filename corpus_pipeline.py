@@ -16,6 +16,9 @@ from flowgate.llm.near_duplicates import group_near_duplicates
 from flowgate.llm.secrets import find_secrets, redact
 from flowgate.llm.word_tokens import decode, encode, read_vocabulary
 
+#: Least similarity of near copies, of which one stays in the corpus.
+NEAR_COPY = 0.8
+
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Documents whose doc_id isn't in `dropped`; those without a doc_id stay."""
@@ -29,7 +32,7 @@ def drop_unwanted(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each near-duplicate group."""
-    return _without(docs, group_near_duplicates(docs).where("not kept"))
+    return _without(docs, group_near_duplicates(docs, NEAR_COPY).where("not kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
 import random
 import re
 
+import pytest
+
+import corpus_pipeline
 from flowgate.llm.components import connected_components
-from flowgate.llm.near_duplicates import group_near_duplicates
+from flowgate.llm.near_duplicates import group_near_duplicates, limits_for
 from tests.llm.texts import ODD, frame, passages
 
 
@@ -34,7 +37,8 @@ def test_components_of_chains_stars_and_pairs(spark):
     assert {r.node: r.component for r in found} == roots(edges, nodes) and len(found) == len(nodes)
 
 
-def test_matches_brute_force(spark):
+@pytest.mark.parametrize("percent", [85, 80, 60])
+def test_matches_brute_force(spark, percent):
     rng = random.Random(12)
     texts = [*ODD, *ODD]
     for seed in range(12):
@@ -46,12 +50,27 @@ def test_matches_brute_force(spark):
     texts = list(enumerate(texts))
     rng.shuffle(texts)
     sets = {i: shingles(t) for i, t in texts}
-    edges = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    edges = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     expected = roots(edges, sets)
-    found = group_near_duplicates(frame(spark, texts)).collect()
+    found = group_near_duplicates(frame(spark, texts), percent / 100).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {i: (len(sets[i]), expected[i], expected[i] == i) for i in sets}
 
 
+def test_corpus_keeps_one_of_two_copies_that_share_four_fifths(spark):
+    words = [f"w{i}" for i in range(94)]
+    docs = frame(spark, [(1, " ".join(words)), (2, " ".join([*words[:84], *(f"new{i}" for i in range(10))]))])
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [1]
+    assert group_near_duplicates(docs).where("kept").count() == 2
+
+
+def test_pairs_just_similar_enough_rarely_share_no_band():
+    for percent in range(50, 100):
+        limits = limits_for(percent / 100)
+        assert (1 - (percent / 100) ** 5) ** limits.bands <= 5e-7
+    with pytest.raises(ValueError, match="similarity"):
+        limits_for(0)
+
+
 def test_no_documents_and_null_ids(spark):
     assert group_near_duplicates(frame(spark, [])).count() == 0
     found = group_near_duplicates(frame(spark, [(None, "a b"), (2, "a b"), (None, None), (4, "")])).collect()
