@@ -1,30 +1,36 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
 The tree's root knows how often each word occurs. Its other states are contexts: the last one to
-`depth` words before a position. A context becomes a state if it holds at least `share` of the training
-tokens and if the words after it diverge from the words after its shorter context. A position is scored
-by the longest state that ends there.
+`depth` words before a position. A context becomes a state if it occurs at least `least` times in the
+training texts and if the words after it diverge from the words after its shorter context. A position is
+scored by the longest state that ends there.
+
+The number of states grows with the corpus, so no process holds them all: each block of documents looks up
+the contexts that it holds itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgate.llm.blocks import answered, ask, bucket_bits, combine, documents, expand, pack_documents, saved, squeeze, unpack
-from flowgate.llm.words import text_bytes, window_hashes, word_hashes
+from flowgate.llm.words import mix, text_bytes, window_hashes, word_hashes
 
 DEPTH = 3
-SHARE = 2e-4
+LEAST = 20
 DIVERGENCE = 0.05
-#: Blocks leave out contexts below this part of `share`; together these can't hold more than that part.
-MINOR = 0.125
 END = np.uint64(0x5BD1E995)
+#: Sums of fractions are exchanged as integers of these units.
+KIND_UNITS, GAIN_UNITS = 2.0**32, 2.0**24
+#: Sets the key of a context's gain apart from the key of its number of next words.
+GAIN_KEY = np.uint64(0x9E3779B97F4A7C15)
+COUNTED = "block long, body binary, n double, n_distinct double"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -48,42 +54,37 @@ def _tokens(table: pa.Table, depth: int) -> Tokens:
     return Tokens(bounds, np.repeat(~table["held_out"].to_numpy(), np.diff(bounds)), windows)
 
 
-def _before(windows: np.ndarray) -> np.ndarray:
-    """The window that ends just before each token; windows never cross documents, as callers check."""
-    return np.append(np.uint64(0), windows[:-1])
-
-
-def _states(tokens: Tokens, contexts: np.ndarray) -> list[np.ndarray]:
-    """By depth: where the context before a token is one of the sorted `contexts`."""
-    found = []
-    for before, here in zip(tokens.windows, tokens.windows[1:], strict=False):
-        before = _before(before)
-        at = np.minimum(np.searchsorted(contexts, before), len(contexts) - 1) if len(contexts) else None
-        found.append((here != 0) & (contexts[at] == before) if len(contexts) else np.zeros(len(here), bool))
-    return found
+def _before(values: np.ndarray) -> np.ndarray:
+    """The value of the token before each token; windows never cross documents, as callers check."""
+    return np.append(values.dtype.type(0), values[:-1])
 
 
-def _frequent(blocks: DataFrame, depth: int, share: float) -> np.ndarray:
-    """Hashes of all contexts that may hold `share` of the training tokens: at most about 1 / share a depth."""
+def _counted(docs: bytes, counts: list[np.ndarray], training: np.ndarray) -> pa.Table:
+    """A block that carries `counts`, with its training tokens and its share of the distinct ones."""
+    held = pa.table({"docs": pa.array([docs], pa.large_binary()), "counts": pa.array([[squeeze(n) for n in counts]], pa.list_(pa.large_binary()))})
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, held.schema) as out:
+        out.write_table(held)
+    body = sink.getvalue().to_pybytes()
+    distinct = float((1 / counts[0][training]).sum())
+    return pa.table({"block": pa.array([xxhash.xxh3_64_intdigest(body) >> 1], pa.int64()), "body": pa.array([body], pa.binary()), "n": [float(training.sum())], "n_distinct": [distinct]})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for body in batch["body"].to_pylist():
-                tokens = _tokens(unpack(body), depth)
-                total = int(tokens.training.sum())
-                for windows in tokens.windows[:-1]:
-                    keys, counts = np.unique(windows[tokens.training & (windows != 0)], return_counts=True)
-                    kept = counts >= share * MINOR * total
-                    yield pa.RecordBatch.from_pydict({"context": pa.array(keys[kept].view(np.int64)), "n": pa.array(counts[kept]), "depth": pa.array([1] * int(kept.sum()), pa.int32())})
-                yield pa.RecordBatch.from_pydict({"context": pa.array([0]), "n": pa.array([total]), "depth": pa.array([0], pa.int32())})
 
-    counts = saved(blocks.mapInArrow(count, "context long, n long, depth int").groupBy("depth", "context").agg(F.sum("n").alias("n")))
-    total = counts.where("depth = 0").agg(F.sum("n")).first()[0] or 0
-    rows = counts.where((F.col("depth") > 0) & (F.col("n") >= (1 - MINOR) * share * total)).select("context").toPandas()
-    return np.sort(rows["context"].to_numpy(np.int64).view(np.uint64))
+def _contexts(tokens: Tokens, counts: list[np.ndarray], least: int) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray]:
+    """By width: the places after a frequent context, and which context it is. Then the keys of all these
+    contexts, first for their next words and then for their gains, and the order that sorts the keys."""
+    places, keys = [], [np.empty(0, np.uint64)]
+    for count, before, here in zip(counts, tokens.windows, tokens.windows[1:], strict=False):
+        at = np.flatnonzero((_before(count) >= least) & (here != 0))
+        found, which = np.unique(_before(before)[at], return_inverse=True)
+        places.append((at, which + sum(map(len, keys))))
+        keys.append(found)
+    every = np.concatenate(keys)
+    every = np.append(every, mix(every ^ GAIN_KEY))
+    return places, every, np.argsort(every)
 
 
-def score_texts(docs: DataFrame, held_out: Column, depth: int = DEPTH, share: float = SHARE, divergence: float = DIVERGENCE) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, depth: int = DEPTH, least: int = LEAST, divergence: float = DIVERGENCE) -> DataFrame:
     """Log10 probability of every text under a tree learned from the documents that are not `held_out`.
 
     Words are runs of characters other than ASCII white space, in lower case for A-Z; an end follows the
@@ -91,87 +92,83 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = DEPTH, share: fl
     distinct tokens; `base_score` uses it alone. A state with n tokens and t distinct next words adds t times
     its shorter context's probability to a word's count and divides by n + t. Null and empty texts are one
     end. A null condition counts as not held out. Repeated rows count again. Other columns are ignored.
+    `depth` and `least` are 1 or more.
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     bits = bucket_bits(docs)
-    blocks = pack_documents(docs, "held_out")
-    contexts = _frequent(blocks, depth, share)
 
-    def keys_of(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Keys to look up: every token by itself and after each frequent context, with the token it is for."""
-        places = [np.arange(len(tokens.training)), *map(np.flatnonzero, _states(tokens, contexts))]
-        return np.concatenate([w[p] for w, p in zip(tokens.windows, places, strict=True)]), np.concatenate(places)
+    def opened(table: pa.Table) -> tuple[bytes | None, pa.Table, Tokens, list[np.ndarray]]:
+        """A block's packed documents, if it carries counts, its documents, tokens, and counts by width."""
+        if "counts" not in table.column_names:
+            return None, table, _tokens(table, depth), []
+        body = table["docs"][0].as_py()
+        table, counts = unpack(body), [expand(n) for n in table["counts"][0].as_py()]
+        return body, table, _tokens(table, depth), counts
+
+    def next_windows(tokens: Tokens, counts: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+        """Places and keys of the windows to count next: of one and two words, then longer ones after a frequent
+        pair of words. Other pairs have no frequent context that ends with them."""
+        windows = tokens.windows[2:] if counts else tokens.windows[:2]
+        wanted = _before(counts[1]) >= least if counts else True
+        places = [np.flatnonzero(wanted & (w != 0)) for w in windows]
+        return places, np.concatenate([w[at] for w, at in zip(windows, places, strict=True)])
 
     def local_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        tokens = _tokens(table, depth)
-        keys, places = keys_of(tokens)
+        _, _, tokens, counts = opened(table)
+        places, keys = next_windows(tokens, counts)
         keys, inverse = np.unique(keys, return_inverse=True)
-        return keys, np.bincount(inverse, weights=tokens.training[places], minlength=len(keys)).astype(np.int64)
-
-    def keep(body: bytes, counts: np.ndarray) -> pa.Table:
-        return pa.table({"body": pa.array([body], pa.binary()), "counts": pa.array([squeeze(counts)], pa.binary())})
-
-    def counts_by_depth(body: bytes, counts: bytes) -> tuple[pa.Table, Tokens, list[np.ndarray]]:
-        """For each depth, how often each token followed its context in training; 0 where it isn't frequent."""
-        table = unpack(body)
-        tokens = _tokens(table, depth)
-        keys, places = keys_of(tokens)
-        found = expand(counts)[np.unique(keys, return_inverse=True)[1]]
-        cuts = np.cumsum([len(tokens.training), *(int(s.sum()) for s in _states(tokens, contexts))])[:-1]
-        out = []
-        for part, place in zip(np.split(found, cuts), np.split(places, cuts), strict=True):
-            out.append(np.zeros(len(tokens.training), np.int64))
-            out[-1][place] = part
-        return table, tokens, out
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums over training tokens: per context its tokens, distinct next words and gain over its shorter
-        context, in which the root, here context 0, counts as one token."""
-        for batch in batches:
-            for body, counts in zip(batch["body"].to_pylist(), batch["counts"].to_pylist(), strict=True):
-                _, tokens, by_depth = counts_by_depth(body, counts)
-                rows = [(np.zeros(1, np.uint64), *(np.array([x]) for x in (float(tokens.training.sum()), float((1 / by_depth[0][tokens.training]).sum()), 0.0)))]
-                for level, state in enumerate(_states(tokens, contexts)):
-                    itself = np.append(0, by_depth[level][:-1])
-                    shorter = np.append(0, by_depth[level - 1][:-1]) if level else np.ones_like(itself)
-                    at = np.flatnonzero(state & tokens.training & (by_depth[level] > 0) & (itself > 0) & (shorter > 0))
-                    keys, inverse = np.unique(_before(tokens.windows[level])[at], return_inverse=True)
-                    gain = np.log(by_depth[level + 1][at] / by_depth[level][at] * shorter[at] / itself[at])
-                    rows.append((keys, *(np.bincount(inverse, weights=w, minlength=len(keys)) for w in (np.ones(len(at)), 1 / by_depth[level + 1][at], gain))))
-                for level, (keys, *sums) in enumerate(rows):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), level, np.int32)), pa.array(keys.view(np.int64)), *(pa.array(x, pa.float64()) for x in sums)], ["level", "context", "n", "next_words", "gain"])
-
-    counted = saved(answered(blocks, combine(ask(blocks, local_counts, bits), np.add), keep, "body binary, counts binary"))
-    sums = counted.mapInArrow(measure, "level int, context long, n double, next_words double, gain double")
-    known = sums.groupBy("level", "context").agg(*(F.sum(c).alias(c) for c in ("n", "next_words", "gain"))).toPandas()
-    root = known[known.level == 0]
-    total, vocabulary = (float(root[c].sum()) for c in ("n", "next_words"))
-    states = known[(known.level > 0) & (known.n >= share * total)].copy()
-    states["key"] = states.context.to_numpy(np.int64).view(np.uint64)
-    gains = states.gain / states.n + np.where(states.level == 1, np.log(max(total, 1)), 0)
-    states = states[gains >= divergence].sort_values("key")
-    state_keys, state_n, state_next = (states[c].to_numpy() for c in ("key", "n", "next_words"))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for body, counts in zip(batch["body"].to_pylist(), batch["counts"].to_pylist(), strict=True):
-                table, tokens, by_depth = counts_by_depth(body, counts)
-                base = (by_depth[0] + 1) / (total + round(vocabulary) + 1)
-                chance = base.copy()
-                for level, state in enumerate(_states(tokens, state_keys)):
-                    at = np.flatnonzero(state)
-                    which = np.searchsorted(state_keys, _before(tokens.windows[level])[at])
-                    chance[at] = (by_depth[level + 1][at] + state_next[which] * chance[at]) / (state_n[which] + state_next[which])
-                first = tokens.bounds[:-1]
-                rows = table.num_rows
-                if rows:
-                    yield pa.RecordBatch.from_pydict({
-                        "doc_id": table["doc_id"].combine_chunks(), "held_out": table["held_out"].combine_chunks(), "n_tokens": pa.array(np.diff(tokens.bounds), pa.int64()),
-                        "n_known": pa.array(np.add.reduceat((by_depth[0] > 0).astype(np.int64), first)), "train_tokens": pa.array([int(total)] * rows, pa.int64()),
-                        "base_score": pa.array(np.add.reduceat(np.log10(base), first)), "score": pa.array(np.add.reduceat(np.log10(chance), first)),
-                    })
-
-    return counted.mapInArrow(score, SCORES)
+        return keys, np.bincount(inverse, weights=tokens.training[np.concatenate(places)], minlength=len(keys)).astype(np.int64)
+
+    def add_counts(body: bytes, found: np.ndarray) -> pa.Table:
+        packed, _, tokens, counts = opened(unpack(body))
+        places, keys = next_windows(tokens, counts)
+        found = found[np.unique(keys, return_inverse=True)[1]]
+        added = []
+        for at, part in zip(places, np.split(found, np.cumsum([len(at) for at in places])[:-1]), strict=True):
+            added.append(np.zeros(len(tokens.training), np.int64))
+            added[-1][at] = part
+        return _counted(packed or body, counts + added, tokens.training)
+
+    blocks = saved(pack_documents(docs, "held_out"))
+    for _ in range(min(depth, 2)):
+        blocks = saved(answered(blocks.select("block", "body"), combine(ask(blocks, local_counts, bits), np.add), add_counts, COUNTED))
+    total, vocabulary = (x or 0.0 for x in blocks.agg(F.sum("n"), F.sum("n_distinct")).first())
+
+    def local_sums(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Sums over training tokens by context: distinct next words, and gain over the shorter context."""
+        _, _, tokens, counts = opened(table)
+        places, keys, order = _contexts(tokens, counts, least)
+        kinds, gains = np.zeros((2, len(keys) // 2))
+        for level, (at, which) in enumerate(places):
+            learned = tokens.training[at]
+            at, which = at[learned], which[learned]
+            whole = _before(counts[level - 1])[at] if level else total
+            gain = np.log(counts[level + 1][at] / _before(counts[level])[at] * whole / counts[level][at])
+            kinds += np.bincount(which, weights=1 / counts[level + 1][at], minlength=len(kinds))
+            gains += np.bincount(which, weights=gain, minlength=len(gains))
+        return keys[order], np.rint(np.append(kinds * KIND_UNITS, gains * GAIN_UNITS)).astype(np.int64)[order]
+
+    def score(body: bytes, found: np.ndarray) -> pa.Table:
+        _, table, tokens, counts = opened(unpack(body))
+        places, keys, order = _contexts(tokens, counts, least)
+        sums = np.empty(len(keys))
+        sums[order] = found
+        kinds, gains = np.rint(sums[: len(keys) // 2] / KIND_UNITS), sums[len(keys) // 2 :] / GAIN_UNITS
+        base = (counts[0] + 1) / (total + round(vocabulary) + 1)
+        chance = base.copy()
+        for level, (at, which) in enumerate(places):
+            n = _before(counts[level])[at]
+            state = gains[which] >= divergence * n
+            at, n, after = at[state], n[state], kinds[which[state]]
+            chance[at] = (counts[level + 1][at] + after * chance[at]) / (n + after)
+        first = tokens.bounds[:-1]
+        return pa.table({
+            "doc_id": table["doc_id"], "held_out": table["held_out"], "n_tokens": pa.array(np.diff(tokens.bounds), pa.int64()),
+            "n_known": pa.array(np.add.reduceat((counts[0] > 0).astype(np.int64), first)), "train_tokens": pa.array([int(total)] * table.num_rows, pa.int64()),
+            "base_score": pa.array(np.add.reduceat(np.log10(base), first)), "score": pa.array(np.add.reduceat(np.log10(chance), first)),
+        })
+
+    return answered(blocks.select("block", "body"), combine(ask(blocks, local_sums, bits), np.add), score, SCORES)
 
 
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:

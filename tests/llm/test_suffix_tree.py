@@ -3,12 +3,13 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from flowgate.llm.suffix_tree import score_texts
 from tests.llm.texts import ODD, frame, passages
 
-SHARE, DIVERGENCE = 0.02, 0.05
+LEAST, DIVERGENCE = 8, 0.05
 
 
 def tokens(text):
@@ -32,7 +33,7 @@ def brute_force(texts, depth):
         n = sum(after.values())
         shorter = following[context[1:]] if len(context) > 1 else {k[0]: c for k, c in counts.items() if len(k) == 1}
         gain = sum(c / n * math.log(c / n / (shorter[w] / sum(shorter.values()))) for w, c in after.items())
-        if n >= SHARE * total and gain >= DIVERGENCE:
+        if n >= LEAST and gain >= DIVERGENCE:
             states[context] = n, len(after)
     out = {}
     for i, text in texts:
@@ -50,12 +51,13 @@ def brute_force(texts, depth):
     return out
 
 
-def test_matches_brute_force(spark):
+@pytest.mark.parametrize("depth", [1, 3])
+def test_matches_brute_force(spark, depth):
     rng = random.Random(5)
     shared = passages(9, 4, 12)
     texts = list(enumerate([*ODD, *(" ".join([*rng.choices(shared, k=2), *passages(i, 1, 20)]) for i in range(80))]))
-    found = score_texts(frame(spark, texts), F.col("doc_id") % 3 == 0, 3, SHARE, DIVERGENCE).collect()
-    expected = brute_force(texts, 3)
+    found = score_texts(frame(spark, texts), F.col("doc_id") % 3 == 0, depth, LEAST, DIVERGENCE).collect()
+    expected = brute_force(texts, depth)
     assert len(found) == len(texts)
     for row in found:
         *whole, base, score = expected[row.doc_id]
@@ -76,6 +78,14 @@ def test_held_out_texts_are_likelier_than_by_single_words(spark):
     assert all(r.score > r.base_score + 5 for r in rows)
 
 
+def test_contexts_stay_states_in_a_larger_corpus(spark):
+    """"left right" occurs 30 times, however many other words there are."""
+    pairs = [(i, "left right") for i in range(31)]
+    others = [(i, " ".join(f"w{i}x{j}" for j in range(4000))) for i in range(100, 150)]
+    row, = score_texts(frame(spark, pairs + others), F.col("doc_id") == 0).where("held_out").collect()
+    assert row.score > row.base_score + 5
+
+
 def test_no_documents_and_nothing_to_learn_from(spark):
     assert score_texts(frame(spark, []), F.lit(False)).count() == 0
     row, = score_texts(frame(spark, [(None, "a b")]), F.lit(True)).collect()
