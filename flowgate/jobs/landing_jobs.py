@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 from flowgate.context import RunContext, SpecError
 from flowgate.jobs.common import latest_specs, stored_spec, table
 from flowgate.operators.validation import STANDARD_CHECKS, validate, with_outcome
-from flowgate.plans.dataflow import Built, SinkReport, run_dataflow, unplanned
+from flowgate.plans.dataflow import Built, SinkReport, raise_failures, run_dataflow, unplanned
 from flowgate.plans.spec import Spec, parse_spec, substitute
 from flowgate.results import joined_codes, read_output
 from flowgate.sources import fs
@@ -107,13 +107,19 @@ class StandardRun:
 
 
 def standard_run(
-    spark: SparkSession, data_dir: str, root: str | None = None, output: str | None = None, spec: Spec | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, output: str | None = None, spec: Spec | None = None,
+    raise_on_failure: bool = True,
 ) -> StandardRun:
-    """Run the stored standard person spec over the landing folder into a fresh output folder."""
+    """Run the stored standard person spec over the landing folder into a fresh output folder.
+
+    A failed write ends the run with an error, so that no caller takes one side for the whole result.
+    """
     root = root or landing_root(spark, data_dir)
     output = output or new_run_dir(spark, "person-run")
     spec = substitute(spec or stored_spec(spark, data_dir, "person-standard", 1), {"landing": root, "output": output})
     reports, built = run_dataflow(spark, spec.dataflows[0], RunContext())
+    if raise_on_failure:
+        raise_failures(reports)
     return StandardRun(root, output, reports, built)
 
 
@@ -125,7 +131,7 @@ def person_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one standard run wrote: one row per sink and path, counted during the write."""
-    run = standard_run(spark, data_dir)
+    run = standard_run(spark, data_dir, raise_on_failure=False)
     rows = [
         (r.dataflow, r.sink_name, r.stem, r.path.replace(run.output, "${output}") if r.path else None, r.status, r.rows)
         for r in run.reports
@@ -377,7 +383,8 @@ def second_stage_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = substitute(stored_spec(spark, data_dir, "two-dataflows", 2), {"landing": root, "output": out})
     built = None
     for flow in spec.dataflows:
-        _, built = run_dataflow(spark, flow, RunContext())
+        reports, built = run_dataflow(spark, flow, RunContext())
+        raise_failures(reports)
     ko = read_output(spark, f"{out}/stage2/STANDARD_KO", built.datasets["validation_ko"].schema)
     if ko is None:
         return spark.createDataFrame([], "name string, age bigint, office string, email string, codes string")

@@ -16,6 +16,7 @@ several paths persists its input.  Both are released in a ``finally`` block.
 
 from __future__ import annotations
 
+import re
 import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -26,9 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from flowgate.context import RunContext, SpecError
+from flowgate.operators.validation import CODES_COLUMN
 from flowgate.plans.spec import DataflowSpec, Spec
 from flowgate.plans.steps import step_function
-from flowgate.sinks.writers import sink_stem, write_dataset
+from flowgate.sinks.writers import sink_file, sink_stem, write_dataset
+from flowgate.sources import fs
 from flowgate.sources.readers import read_source
 
 FIXED_NAMES = ("validation_ok", "validation_ko")
@@ -108,10 +111,16 @@ def build(
     return Built(datasets, origins, sources)
 
 
-def _overlaps(target: str, source_path: str) -> bool:
-    base = source_path.split("*", 1)[0].rstrip("/")
-    t = target.rstrip("/")
-    return t == base or t.startswith(base + "/") or base.startswith(t + "/")
+def overlaps(spark: SparkSession, target: str, source_path: str) -> bool:
+    """Whether writing ``target`` could replace files that ``source_path``, a path or pattern, reads."""
+    target = fs.qualify(spark, target).rstrip("/")
+    source = fs.qualify(spark, source_path)
+    fixed = re.split(r"[*?\[{]", source, maxsplit=1)[0]
+    if fixed != source:
+        # Everything that starts like the pattern may match it.
+        return target.startswith(fixed) or f"{target}/".startswith(fixed) or fixed.startswith(f"{target}/")
+    source = source.rstrip("/")
+    return target == source or target.startswith(f"{source}/") or source.startswith(f"{target}/")
 
 
 def run_dataflow(
@@ -147,6 +156,7 @@ def run_dataflow(
                 writes_per_source[origin] = writes_per_source.get(origin, 0) + 1
     persisted: list[DataFrame] = []
     source_paths = [s.path for s in flow.sources if s.name not in (bindings or {})]
+    codes_columns = {CODES_COLUMN, *(s.params["codesColumn"] for s in flow.steps if "codesColumn" in s.params)}
     reports: list[SinkReport] = []
     try:
         text_sources = {s.name for s in flow.sources if (s.format or "json").lower() in TEXT_FORMATS}
@@ -162,13 +172,13 @@ def run_dataflow(
             if action != "write":
                 reports.append(SinkReport(flow.name, sink.name, sink.input, stem, p, target, "skipped", None, message))
                 continue
-            if any(_overlaps(target, sp) for sp in source_paths):
+            if any(overlaps(spark, sink_file(sink, target), sp) for sp in source_paths):
                 reports.append(SinkReport(flow.name, sink.name, sink.input, stem, p, target, "failed", None,
                                           "destination overlaps a source of the same dataflow"))
                 continue
             try:
                 res = write_dataset(built.datasets[sink.input], target, sink.format, sink.save_mode, sink.options,
-                                    single_file=sink.single_file, path=p)
+                                    single_file=sink.single_file, path=p, codes_columns=codes_columns)
                 reports.append(SinkReport(flow.name, sink.name, sink.input, stem, p, res.target, res.status,
                                           res.rows, res.message))
             except Exception as exc:  # a failed write is reported; the other sinks are still written
@@ -180,6 +190,12 @@ def run_dataflow(
     return reports, built
 
 
+def raise_failures(reports: list[SinkReport]) -> None:
+    """End with :class:`RunFailed` if any write failed."""
+    if any(r.status == "failed" for r in reports):
+        raise RunFailed(reports)
+
+
 class RunFailed(RuntimeError):
     """The end of a run of which some writes failed; ``reports`` tells of every sink."""
 
@@ -218,8 +234,8 @@ def run(
             if ctx.strict:
                 raise
             reports += unplanned(flow, exc)
-    if raise_on_failure and any(r.status == "failed" for r in reports):
-        raise RunFailed(reports)
+    if raise_on_failure:
+        raise_failures(reports)
     return reports
 
 

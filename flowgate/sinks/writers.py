@@ -16,6 +16,7 @@ renamed into place.  Row counts come from the write itself through an
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation
@@ -63,15 +64,22 @@ def sink_targets(sink: SinkSpec) -> list[str]:
     return [f"{p.rstrip('/')}/{stem}" for p in sink.paths]
 
 
+def sink_file(sink: SinkSpec, target: str) -> str:
+    """What a sink writes for a target: the folder itself, or its single file."""
+    fmt = sink.format.lower()
+    return f"{target}{EXTENSIONS.get(fmt, f'.{fmt}')}" if sink.single_file else target
+
+
 def _nested(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, (ArrayType, MapType, StructType))]
 
 
-def for_format(df: DataFrame, fmt: str, codes_column: str = "arraycoderrorbyfield") -> DataFrame:
+def for_format(df: DataFrame, fmt: str, codes_columns: Collection[str] = ("arraycoderrorbyfield",)) -> DataFrame:
     """Adapt a dataset to a format: CSV gets its error codes as ``", "``-joined text."""
-    if fmt == "csv" and codes_column in df.columns and isinstance(df.schema[codes_column].dataType, ArrayType):
-        return df.withColumn(codes_column, F.array_join(F.col(codes_column), ", "))
-    return df
+    if fmt != "csv":
+        return df
+    codes = [c for c in df.columns if c in codes_columns and isinstance(df.schema[c].dataType, ArrayType)]
+    return df.withColumns({c: F.array_join(F.col(f"`{c}`"), ", ") for c in codes})
 
 
 def write_dataset(
@@ -83,6 +91,7 @@ def write_dataset(
     *,
     single_file: bool = False,
     path: str | None = None,
+    codes_columns: Collection[str] = ("arraycoderrorbyfield",),
 ) -> WriteResult:
     """Write ``df`` to ``target`` (a folder, or with ``single_file`` the file ``target.<ext>``)."""
     spark = df.sparkSession
@@ -99,7 +108,7 @@ def write_dataset(
         raise SpecError("append cannot be combined with single-file output")
     if not target.rsplit("/", 1)[-1]:
         raise SpecError(f"empty output name for {target!r}: refusing to overwrite the path itself")
-    df = for_format(df, fmt)
+    df = for_format(df, fmt, codes_columns)
     if fmt == "csv" and _nested(df):
         result.message = f"csv cannot hold nested columns {', '.join(_nested(df))}"
         return result

@@ -82,15 +82,16 @@ def read_pattern(file_name: Column, pattern: str) -> Column:
     """True when a source path ``<dir>/*`` reads the landed file ``file_name`` (relative).
 
     Such a pattern reads files directly in ``<dir>`` and exactly one folder
-    below it, whatever their extension, except names (of the file or of that
-    folder) starting with ``_`` or ``.``.
+    below it, whatever their extension and whatever that folder's name, except
+    files whose own name starts with ``_`` or ``.``.
     """
     if not pattern.endswith("/*") or "*" in pattern[:-2]:
         raise ValueError(f"only patterns of the form <dir>/* are supported, not {pattern!r}")
     prefix = pattern[:-1]
     rest = F.substring(file_name, len(prefix) + 1, 1 << 30)
     parts = F.split(rest, "/")
-    hidden = F.exists(parts, lambda p: p.startswith("_") | p.startswith(".") | (p == F.lit("")))
+    own = F.element_at(parts, -1)
+    hidden = own.startswith("_") | own.startswith(".") | (own == F.lit(""))
     return file_name.startswith(prefix) & (F.size(parts) <= 2) & ~hidden
 
 

@@ -10,7 +10,7 @@ managed to parse before the error are dropped, so a malformed line never
 passes for a partial record).  With a declared schema, a value of the wrong
 type is null, its row keeps the other fields, and ``_corrupt_record`` holds the line.  A path ending in
 ``dir/*`` reads files in ``dir`` and one folder below, any extension and gzip
-included, skipping names that start with ``_`` or ``.``.
+included, skipping files whose own name starts with ``_`` or ``.``.
 """
 
 from __future__ import annotations
@@ -45,8 +45,11 @@ def read_source(spark: SparkSession, source: SourceSpec) -> DataFrame:
         df = reader.load(source.path)
     except AnalysisException as exc:
         raise SpecError(f"source {source.name!r} cannot be read from {source.path!r}: {exc}") from exc
-    if (source.format or "json").lower() == "json" and df.columns == [CORRUPT_COLUMN]:
-        return _only_corrupt_lines(spark, source)
+    untyped = df.columns == [CORRUPT_COLUMN] or not df.columns and not source.schema
+    if (source.format or "json").lower() == "json" and untyped:
+        lines = _only_corrupt_lines(spark, source)
+        # No column at all: either nothing but bare nulls, which are malformed lines, or no records.
+        return lines if df.columns or not lines.isEmpty() else df
     return whole_corrupt_rows(df)
 
 

@@ -60,11 +60,15 @@ MAX_FILES_PER_TRIGGER = 1000
 """A backlog of landed files is taken in micro-batches of at most this many files."""
 
 
+ANY_AGE = "36500d"
+"""Landed files are taken whatever their date; by default Spark leaves out those much older than the newest."""
+
+
 def arrival_stream(
     spark: SparkSession, pattern: str, schema: StructType | str, max_files: int = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
     """A streaming DataFrame of the records in newly landed files, with their file path."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).json(pattern)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).option("maxFileAge", ANY_AGE).json(pattern)
     return whole_corrupt_rows(stream).withColumn(FILE_COLUMN, F.col("_metadata.file_path"))
 
 

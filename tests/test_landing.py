@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from flowgate.jobs import landing_jobs
 from flowgate.operators.validation import STANDARD_CHECKS, with_outcome
+from flowgate.plans import dataflow
+from flowgate.sinks.writers import write_dataset
 from flowgate.sources.landing import classify_lines, present_files, read_pattern
 
 
@@ -32,7 +34,7 @@ def _reads(name: str) -> bool:
     if not name.startswith("person/"):
         return False
     parts = name[len("person/"):].split("/")
-    return len(parts) <= 2 and not any(p.startswith(("_", ".")) or p == "" for p in parts)
+    return len(parts) <= 2 and not parts[-1].startswith(("_", ".")) and parts[-1] != ""
 
 
 @pytest.mark.parametrize("folder", ["tiny", "small"])
@@ -75,6 +77,19 @@ def test_scan_counts_equal_line_classification(spark, small):
     assert tuple(per_file) == (kinds.records, kinds.corrupt)
 
 
+def test_a_run_that_loses_one_side_fails(spark, tiny, monkeypatch):
+    def only_accepted(df, target, *args, **kwargs):
+        if target.endswith("STANDARD_KO"):
+            raise OSError("no space left")
+        return write_dataset(df, target, *args, **kwargs)
+
+    monkeypatch.setattr(dataflow, "write_dataset", only_accepted)
+    for job in (landing_jobs.person_ingest_run, landing_jobs.results_read):
+        with pytest.raises(dataflow.RunFailed, match="no space left"):
+            job(spark, tiny)
+    assert {r.stem: r.status for r in landing_jobs.run_audit(spark, tiny).collect()} == {"STANDARD_OK": "written", "STANDARD_KO": "failed"}
+
+
 def test_ingest_run_routes_every_row_once(spark, small):
     result = landing_jobs.person_ingest_run(spark, small)
     scanned = landing_jobs.scan_json(spark, small)

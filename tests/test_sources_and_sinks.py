@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flowgate.context import SpecError
 from flowgate.sinks.writers import SinkSpec, sink_stem, write_dataset
-from flowgate.sources.landing import classify_lines
+from flowgate.sources.landing import classify_lines, read_pattern
 from flowgate.sources.readers import CORRUPT_COLUMN, SourceSpec, corrupt_flag, file_inventory, read_source
 
 # Made-up JSON Lines, malformed on purpose: blank lines, trailing junk, truncated objects, bare values.
@@ -64,6 +64,26 @@ def test_missing_source_names_the_source(spark, scratch):
         read_source(spark, SourceSpec("people", f"{scratch}/nothing/*", "json"))
 
 
+def test_a_source_of_bare_nulls_keeps_their_text(spark, tmp_path):
+    (tmp_path / "nulls").mkdir()
+    (tmp_path / "nulls" / "a.json").write_text("null\n\nnull\n")
+    rows = read_source(spark, SourceSpec("p", f"{tmp_path}/nulls/*", "json")).collect()
+    assert [r[CORRUPT_COLUMN] for r in rows] == ["null", "null"]
+    (tmp_path / "none").mkdir()
+    (tmp_path / "none" / "a.json").write_text("\n")
+    assert read_source(spark, SourceSpec("p", f"{tmp_path}/none/*", "json")).columns == []
+
+
+def test_a_pattern_reads_folders_with_hidden_names_but_no_hidden_files(spark, tmp_path):
+    names = ["person/a.json", "person/_x/b.json", "person/.x/c.json", "person/_d.json", "person/x/.e.json", "person/x/y/f.json", "other/g.json"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(f'{{"file": "{name}"}}\n')
+    read = {r.file for r in read_source(spark, SourceSpec("p", f"{tmp_path}/person/*", "json")).collect()}
+    listed = spark.createDataFrame([(n,) for n in names], "name string").where(read_pattern(F.col("name"), "person/*"))
+    assert read == {r.name for r in listed.collect()} == set(names[:3])
+
+
 def test_declared_format_and_schema(spark, scratch):
     spark.createDataFrame([(1, "x")], "id BIGINT, s STRING").write.parquet(f"{scratch}/p")
     df = read_source(spark, SourceSpec("p", f"{scratch}/p", "PARQUET"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -62,6 +63,18 @@ def test_each_file_is_taken_once_across_restarts(spark, scratch):
     assert counts == {"ERR_AGE_NULL": 3, "ERR_OFFICE_EMPTY": 2, "ERR_NAME_NULL": 1}
 
 
+def test_a_file_with_an_old_date_is_read_and_audited(spark, scratch):
+    out = ArrivalOutputs(f"{scratch}/ok", f"{scratch}/ko", f"{scratch}/audit")
+    # Invented person lines; the second file was last changed long before the first one.
+    for name, age_days in (("new", 0), ("old", 400)):
+        _put(f"{scratch}/land/{name}.json", f'{{"name":"{name}","age":3,"office":"X"}}\n')
+        changed = time.time() - age_days * 86400
+        os.utime(f"{scratch}/land/{name}.json", (changed, changed))
+        run_on_arrival(spark, f"{scratch}/land/*", SCHEMA, STANDARD_CHECKS, out, f"{scratch}/ck")
+    assert {r.name for r in read_output(spark, out.ok, OK_SCHEMA, recursive=True).collect()} == {"new", "old"}
+    assert {(os.path.basename(r.file_path), r.rows) for r in read_audit(spark, out.audit).collect()} == {("new.json", 1), ("old.json", 1)}
+
+
 def test_audit_holds_each_file_once_when_a_backlog_takes_many_micro_batches(spark, scratch):
     out = ArrivalOutputs(f"{scratch}/ok", f"{scratch}/ko", f"{scratch}/audit")
     # Invented person lines, one to a file, and one file without any.
