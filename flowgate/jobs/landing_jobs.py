@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql.types import StructType
 
 from flowgate.context import RunContext, SpecError
 from flowgate.jobs.common import latest_specs, stored_spec, table
@@ -25,7 +25,7 @@ from flowgate.plans.dataflow import Built, SinkReport, raise_failures, run_dataf
 from flowgate.plans.spec import Spec, parse_spec, substitute
 from flowgate.results import joined_codes, read_output
 from flowgate.sources import fs
-from flowgate.sources.inference import per_file_schemas
+from flowgate.sources.inference import per_file_schemas, schema_rows, sql_type
 from flowgate.sources.landing import classify_lines, land_files, present_files, read_pattern, relative_name
 from flowgate.reports.quality import utc_wall_clock
 from flowgate.sources.readers import CORRUPT_COLUMN, SourceSpec, corrupt_flag, file_inventory, read_source
@@ -230,30 +230,10 @@ def source_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.select(relative_name(spark, F.col("file_path"), root).alias("file_name"), "rows", "size_bytes")
 
 
-def sql_type(t: DataType) -> str:
-    """A Spark type in SQL form with upper-case names: ``STRUCT<city: STRING>``."""
-    if isinstance(t, StructType):
-        return "STRUCT<" + ", ".join(f"{f.name}: {sql_type(f.dataType)}" for f in t.fields) + ">"
-    if isinstance(t, ArrayType):
-        return f"ARRAY<{sql_type(t.elementType)}>"
-    if isinstance(t, MapType):
-        return f"MAP<{sql_type(t.keyType)}, {sql_type(t.valueType)}>"
-    return t.simpleString().upper()
-
-
-def _schema_rows(schema: StructType) -> list[tuple[str, str]]:
-    rows = []
-    for f in schema.fields:
-        rows.append((f.name, sql_type(f.dataType)))
-        if isinstance(f.dataType, StructType):
-            rows.extend((f"{f.name}.{c.name}", sql_type(c.dataType)) for c in f.dataType.fields)
-    return rows
-
-
 def inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column path of the schema inferred over all ``person/*`` files, nested fields included."""
     schema = person_source(spark, landing_root(spark, data_dir)).schema
-    return spark.createDataFrame(_schema_rows(schema), "column_path string, data_type string")
+    return spark.createDataFrame(schema_rows(schema), "column_path string, data_type string")
 
 
 def corrupt_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,8 +128,13 @@ def run_dataflow(
     flow: DataflowSpec,
     ctx: RunContext | None = None,
     bindings: Mapping[str, DataFrame] | None = None,
+    part: str | None = None,
 ) -> tuple[list[SinkReport], Built]:
-    """Run one dataflow; returns one report per sink and path, in spec order."""
+    """Run one dataflow; returns one report per sink and path, in spec order.
+
+    With ``part`` (such as ``microbatch=7``) every sink writes only that partition folder of its destination and
+    replaces what the folder held, whatever the sink's save mode.
+    """
     ctx = ctx or RunContext()
     built = build(spark, flow, ctx, bindings)
     plan: list[tuple] = []
@@ -177,8 +182,11 @@ def run_dataflow(
                                           "destination overlaps a source of the same dataflow"))
                 continue
             try:
-                res = write_dataset(built.datasets[sink.input], target, sink.format, sink.save_mode, sink.options,
-                                    single_file=sink.single_file, path=p, codes_columns=codes_columns)
+                df, folder, mode, single = built.datasets[sink.input], target, sink.save_mode, sink.single_file
+                if part:
+                    # One file for each partition is the most that a single-file sink can keep to.
+                    df, folder, mode, single = df.repartition(1) if single else df, f"{target}/{part}", "overwrite", False
+                res = write_dataset(df, folder, sink.format, mode, sink.options, single_file=single, path=p, codes_columns=codes_columns)
                 reports.append(SinkReport(flow.name, sink.name, sink.input, stem, p, res.target, res.status,
                                           res.rows, res.message))
             except Exception as exc:  # a failed write is reported; the other sinks are still written

@@ -8,8 +8,10 @@ are looked up once per session, since every lookup is a round trip.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -156,6 +158,13 @@ def move_into_own_folder(spark: SparkSession, moves: list[tuple[str, str]], thre
         list(pool.map(move, moves))
 
 
+def set_modified(spark: SparkSession, times: Mapping[str, datetime]) -> None:
+    """Set the modification time of files."""
+    for path, at in times.items():
+        fs, p = _path(spark, path)
+        fs.setTimes(p, int(at.timestamp() * 1000), -1)
+
+
 def write_bytes(spark: SparkSession, path: str, data: bytes, overwrite: bool = True) -> None:
     """Create a file holding ``data`` (used for empty files, which Spark writers never make)."""
     fs, p = _path(spark, path)
@@ -167,6 +176,16 @@ def write_bytes(spark: SparkSession, path: str, data: bytes, overwrite: bool = T
         out.close()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The whole content of a small file."""
+    fs, p = _path(spark, path)
+    source = fs.open(p)
+    try:
+        return bytes(source.readAllBytes())
+    finally:
+        source.close()
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder or file this library created earlier in the same run."""
     fs, p = _path(spark, path)

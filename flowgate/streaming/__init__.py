@@ -8,6 +8,8 @@ from flowgate.streaming.arrival import (
     run_on_arrival,
     run_rejection_counts,
 )
+from flowgate.streaming.schema_arrival import run_schema_on_arrival, schema_changes, stored_schema
+from flowgate.streaming.spec_arrival import run_spec_on_arrival
 
 __all__ = [
     "ArrivalOutputs",
@@ -16,4 +18,8 @@ __all__ = [
     "read_audit",
     "run_on_arrival",
     "run_rejection_counts",
+    "run_schema_on_arrival",
+    "run_spec_on_arrival",
+    "schema_changes",
+    "stored_schema",
 ]
