@@ -24,6 +24,7 @@ from flowgate.operators.validation import STANDARD_CHECKS, validate, with_outcom
 from flowgate.plans.dataflow import Built, SinkReport, raise_failures, run_dataflow, unplanned
 from flowgate.plans.spec import Spec, parse_spec, substitute
 from flowgate.results import joined_codes, read_output
+from flowgate.sinks.split import OUTCOME_COLUMN, split_rows, write_split
 from flowgate.sources import fs
 from flowgate.sources.inference import per_file_schemas, schema_rows, sql_type
 from flowgate.sources.landing import classify_lines, land_files, present_files, read_pattern, relative_name
@@ -129,6 +130,15 @@ def person_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes_from_outputs(spark, *run.read_back(spark))
 
 
+def single_pass_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard checks over the landing folder, both sides written in one pass; every row read back with its outcome."""
+    source = person_source(spark, landing_root(spark, data_dir))
+    out = new_run_dir(spark, "single-pass")
+    write_split(source, STANDARD_CHECKS, out)
+    schema = split_rows(source, STANDARD_CHECKS).drop(OUTCOME_COLUMN).schema
+    return outcomes_from_outputs(spark, *(read_output(spark, f"{out}/{OUTCOME_COLUMN}={side}", schema) for side in ("OK", "KO")))
+
+
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one standard run wrote: one row per sink and path, counted during the write."""
     run = standard_run(spark, data_dir, raise_on_failure=False)
