@@ -8,6 +8,7 @@ from flowgate.streaming.arrival import (
     run_on_arrival,
     run_rejection_counts,
 )
+from flowgate.streaming.history import read_history, run_history
 from flowgate.streaming.schema_arrival import run_schema_on_arrival, schema_changes, stored_schema
 from flowgate.streaming.spec_arrival import run_spec_on_arrival
 
@@ -16,6 +17,8 @@ __all__ = [
     "arrival_stream",
     "latest_counts",
     "read_audit",
+    "read_history",
+    "run_history",
     "run_on_arrival",
     "run_rejection_counts",
     "run_schema_on_arrival",
