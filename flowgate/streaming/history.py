@@ -13,7 +13,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from flowgate.sources import fs
 
@@ -58,13 +58,16 @@ def run_history(changes: DataFrame, key: str, at: str, tracked: Sequence[str], t
     all of them hold plain values, not structs or arrays. Rows without a key or a moment are left out.
     """
     spark = changes.sparkSession
-    rows = changes.where(F.col(key).isNotNull() & F.col(at).isNotNull()).select(key, F.unix_micros(at).alias("at"), *tie_break)
+    # Python gets times as numbers, which compare alike in rows and in the state.
+    times = {name for name in tie_break if isinstance(changes.schema[name].dataType, TimestampType)}
+    values = [F.unix_micros(name).alias(name) if name in times else F.col(name) for name in tie_break]
+    rows = changes.where(F.col(key).isNotNull() & F.col(at).isNotNull()).select(key, F.unix_micros(at).alias("at"), *values)
     ranked = rows.select(*tie_break).schema
     versions = StructType([rows.schema[key], StructField("valid_from", LongType()), StructField("valid_to", LongType()), *(ranked[name] for name in tracked)])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        times = {name: F.timestamp_micros(name) for name in ("valid_from", "valid_to")}
-        batch.withColumns(times).write.mode("overwrite").parquet(f"{folder}/history/microbatch={batch_id}")
+        restored = {name: F.timestamp_micros(name) for name in ("valid_from", "valid_to", *times.intersection(tracked))}
+        batch.withColumns(restored).write.mode("overwrite").parquet(f"{folder}/history/microbatch={batch_id}")
 
     before = spark.conf.get(PROVIDER)
     spark.conf.set(PROVIDER, ROCKS_DB)  # keyed state of this kind needs it; a started stream keeps its own settings
