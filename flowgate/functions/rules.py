@@ -19,7 +19,7 @@ Built-in rules:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,13 +36,15 @@ class Rule:
     ``fails(column, data_type)`` returns the failure predicate.  ``code`` is a
     template where ``{FIELD}`` is replaced by the upper-cased field name.  A
     lookup rule (``lookup`` set) instead compares the field with a lookup
-    table; see :func:`register_lookup_rule`.
+    table; see :func:`register_lookup_rule`.  A uniqueness rule (``within`` set)
+    compares it with the other rows; see :func:`unique_rule`.
     """
 
     name: str
     code: str
     fails: Predicate | None = None
     lookup: Lookup | None = None
+    within: tuple[str, ...] | None = None
 
     def code_for(self, field: str) -> str:
         return self.code.replace("{FIELD}", field.upper()).replace("{field}", field)
@@ -106,6 +108,22 @@ def lookup_rule(
     return Rule(name, code, lookup=Lookup(keys, key_column, normalize))
 
 
+def unique_rule(name: str, within: Sequence[str], code: str) -> Rule:
+    """A rule that fails every row whose value another row with equal ``within`` columns holds too.
+
+    Null passes, and any difference makes values different. All input rows are compared, whatever other rules say
+    of them. The rows are joined with the repeated values alone, each of which is counted before the shuffle, so a value that
+    fills much of the data costs one row for each partition.
+    """
+    return Rule(name, code, within=tuple(within))
+
+
+def register_unique_rule(name: str, within: Sequence[str], code: str) -> Rule:
+    """Make a uniqueness rule (see :func:`unique_rule`) available to every spec of the session."""
+    rule = _RULES[name] = unique_rule(name, within, code)
+    return rule
+
+
 def register_rule(name: str, fails: Predicate, code: str) -> Rule:
     """Make a column rule (see :func:`column_rule`) available to every spec of the session."""
     rule = _RULES[name] = column_rule(name, fails, code)

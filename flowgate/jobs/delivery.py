@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgate.context import RunContext
+from flowgate.functions.text import code_form
 from flowgate.jobs.common import PERSON_SOURCE, stored_spec, table
 from flowgate.operators.validation import CODES_COLUMN, STANDARD_CHECKS, validate
 from flowgate.plans.dataflow import build, run_dataflow
 from flowgate.plans.spec import DataflowSpec, StepSpec, substitute
 from flowgate.results import joined_codes, read_output
+from flowgate.sinks.named_files import write_named_files
 from flowgate.sinks.writers import SinkSpec, write_dataset
 from flowgate.sources import fs
 from flowgate.sources.readers import SourceSpec, read_source
@@ -214,3 +216,14 @@ def unresolved_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = [(r.sink_name, r.status, r.rows) for r in reports]
     return spark.createDataFrame(rows, "sink_name string, status string, rows bigint")
 
+
+
+def office_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted records as each office gets them: one file named after its code, read back with the file's name."""
+    accepted = validate(_records(spark, data_dir), STANDARD_CHECKS).accepted
+    codes = table(spark, data_dir, "offices").select("office_code")
+    rows = accepted.join(codes, code_form(F.col("office")) == F.col("office_code"), "left").withColumn("office_code", F.coalesce("office_code", F.lit("UNKNOWN")))
+    folder = f"{new_run_dir(spark, 'office-files')}/delivery"
+    write_named_files(rows, "office_code", folder)
+    found = read_output(spark, folder, accepted.schema)
+    return found.select(F.col("_metadata.file_name").alias("file_name"), "batch_id", "name", "age", "office", "email")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgate.context import RunContext
-from flowgate.functions.rules import column_rule, lookup_rule
+from flowgate.functions.rules import column_rule, lookup_rule, unique_rule
 from flowgate.functions.text import code_form
 from flowgate.jobs.common import PERSON_SOURCE, stored_spec, table
 from flowgate.operators.fields import add_fields
@@ -22,7 +22,7 @@ from flowgate.operators.validation import (
     validate,
 )
 from flowgate.plans.dataflow import build
-from flowgate.plans.spec import StepSpec
+from flowgate.plans.spec import StepSpec, parse_spec
 from flowgate.plans.steps import step_function
 from flowgate.reports.quality import code_counts, failures_per_check
 from flowgate.results import display, joined_codes
@@ -259,6 +259,51 @@ def office_code_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.select("batch_id", "office", "age", joined_codes(F.col(CODES_COLUMN)).alias("codes"))
 
 
+UNIQUE_EMAIL_SQL = """
+WITH judged AS (
+  SELECT batch_id, name, email, concat_ws(', ',
+    CASE WHEN office IS NULL OR trim(office, ' ') = '' THEN 'ERR_OFFICE_EMPTY' END,
+    CASE WHEN age IS NULL THEN 'ERR_AGE_NULL' END,
+    CASE WHEN name IS NULL THEN 'ERR_NAME_NULL' END,
+    CASE WHEN email IS NOT NULL AND count(*) OVER (PARTITION BY batch_id, email) > 1 THEN 'ERR_EMAIL_REPEATED' END) AS codes
+  FROM person_records)
+SELECT * FROM judged WHERE codes <> ''
+"""
+
+
+def unique_email_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rows of the standard checks and one more: an email may occur only once in its delivery batch."""
+    rule = unique_rule("uniqueInBatch", ["batch_id"], "ERR_{FIELD}_REPEATED")
+    checks = [*STANDARD_CHECKS, Check("email", rule.name)]
+    rejected = validate(_records(spark, data_dir), checks, RunContext(rules={rule.name: rule})).rejected
+    return rejected.select("batch_id", "name", "email", joined_codes(F.col(CODES_COLUMN)).alias("codes"))
+
+
+def city_of_every_address(records: DataFrame) -> DataFrame:
+    """Rejected rows of records with an array ``addresses``, of which every element needs a city; codes name its position."""
+    checks = [Check("addresses[].city", "notEmpty"), Check("addresses[].city", "notNull")]
+    return validate(records, checks).rejected.select("batch_id", "email", "office", "address", F.col(CODES_COLUMN).alias("codes"))
+
+
+def accepted_with_office_of_the_day(records: DataFrame, periods: DataFrame) -> DataFrame:
+    """Accepted records with their office's code, name and city as they were on the day of landing.
+
+    ``periods`` holds office_code, office_name, office_city, valid_from and valid_to.
+    """
+    spec = parse_spec({"dataflows": [{
+        "name": "office-of-the-day",
+        "sources": [{"name": "records", "path": ""}, {"name": "periods", "path": ""}],
+        "transformations": [
+            {"name": "check", "type": "validate_fields", "params": {"input": "records", "validations": [{"field": c.field, "validations": [c.rule]} for c in STANDARD_CHECKS]}},
+            {"name": "with_office", "type": "add_as_of", "params": {
+                "input": "validation_ok", "periods": "periods", "key": "office", "periodKey": "office_code", "ignoreCase": True,
+                "day": "landed_at", "from": "valid_from", "to": "valid_to", "add": ["office_code", "office_name", "office_city"]}},
+        ],
+    }]})
+    found = build(records.sparkSession, spec.dataflows[0], RunContext(), {"records": records, "periods": periods}).datasets["with_office"]
+    return found.select("batch_id", "landed_at", "name", "office", "office_code", "office_name", "office_city")
+
+
 # --- added fields ---------------------------------------------------------------------
 
 def _bound_run(spark: SparkSession, data_dir: str, name: str, version: int, ctx: RunContext) -> dict[str, DataFrame]:

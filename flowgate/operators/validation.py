@@ -21,10 +21,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from flowgate.context import RunContext
-from flowgate.functions.rules import get_rule
+from flowgate.context import RunContext, SpecError
+from flowgate.functions.rules import Rule, get_rule
 
 CODES_COLUMN = "arraycoderrorbyfield"
 STAMP_COLUMN = "dt"
@@ -58,10 +58,14 @@ class Split(NamedTuple):
 
 @dataclass(frozen=True)
 class Failure:
-    """A resolved check: its error code and its null-safe failure predicate."""
+    """A resolved check: its error code and its null-safe failure predicate.
+
+    A check of array elements can fail several times; ``places`` then holds the code of every failing element.
+    """
 
     code: str
     predicate: Column
+    places: Column | None = None
 
 
 def _field_type(df: DataFrame, field: str, schema=None):
@@ -80,6 +84,54 @@ def _field_type(df: DataFrame, field: str, schema=None):
     return df.select(F.col(field)).schema.fields[0].dataType
 
 
+def _element_failure(df: DataFrame, check: Check, rule: Rule, schema: StructType) -> Failure:
+    """A check of ``array[].member``: the rule applied to that member of every element, or to the elements of ``array[]``.
+
+    Codes carry the failing element's position, counted from 0. A null array fails once, without a position, if null
+    fails the rule; an empty one passes.
+    """
+    array, member = check.field.split("[]", 1)
+    if rule.fails is None or "[]" in member:
+        raise SpecError(f"rule {check.rule!r} cannot check {check.field!r}: only rules on single values reach into arrays, one array deep")
+    array_type = _field_type(df, array, schema)
+    if not isinstance(array_type, ArrayType):
+        raise SpecError(f"{array!r} in {check.field!r} is no array but {array_type.simpleString()}")
+    names = member.lstrip(".").split(".") if member else []
+    value_type = _field_type(df, member.lstrip("."), array_type.elementType) if names else array_type.elementType
+    code = rule.code_for(check.field)
+    before, after = code.split("[]", 1)
+
+    def value(element: Column) -> Column:
+        for name in names:
+            element = element[name]
+        return element
+
+    def fails(element: Column) -> Column:
+        return F.coalesce(rule.fails(value(element), value_type), F.lit(False))
+
+    def failed_code(element: Column, place: Column) -> Column:
+        return F.when(fails(element), F.concat(F.lit(f"{before}["), place.cast("string"), F.lit(f"]{after}")))
+
+    missing = F.col(array).isNull()
+    null_fails = F.coalesce(rule.fails(F.lit(None).cast(value_type), value_type), F.lit(False))
+    without_place = F.when(null_fails, F.array(F.lit(code))).otherwise(F.array().cast("array<string>"))
+    places = F.when(missing, without_place).otherwise(F.array_compact(F.transform(array, failed_code)))
+    return Failure(code, F.when(missing, null_fails).otherwise(F.exists(array, fails)), places)
+
+
+def _repeated(df: DataFrame, column: Column, within: Sequence[str], flag: str) -> DataFrame:
+    """``df`` with ``flag`` true on rows whose ``column`` holds a value that other rows with equal ``within`` columns hold too."""
+    names = [f"{flag}_{i}" for i in range(len(within))]
+    value = f"{flag}_value"
+    groups = [F.col(c).alias(name) for c, name in zip(within, names, strict=True)]
+    counts = df.select(*groups, column.alias(value)).where(F.col(value).isNotNull()).groupBy(*names, value).agg(F.count(F.lit(1)).alias(flag))
+    repeated = counts.where(F.col(flag) > 1).withColumn(flag, F.lit(True))
+    same = column == F.col(value)
+    for c, name in zip(within, names, strict=True):
+        same = same & F.col(c).eqNullSafe(F.col(name))
+    return df.join(repeated, same, "left").drop(*names, value)
+
+
 def prepare(
     df: DataFrame, checks: Sequence[Check], ctx: RunContext | None = None
 ) -> tuple[DataFrame, list[Failure], list[str]]:
@@ -98,6 +150,9 @@ def prepare(
         if rule is None:
             ctx.warn(f"unknown rule {check.rule!r} on field {check.field!r} never fails")
             continue
+        if "[]" in check.field:
+            failures.append(_element_failure(df, check, rule, schema))
+            continue
         column = F.col(check.field)
         if rule.lookup is not None:
             flag = f"__known_{uuid.uuid4().hex[:12]}"
@@ -111,6 +166,11 @@ def prepare(
             df = df.join(keys, rule.lookup.normalize(column) == F.col(key), "left").drop(key)
             helpers.append(flag)
             predicate = column.isNotNull() & F.col(flag).isNull()
+        elif rule.within is not None:
+            flag = f"__repeated_{uuid.uuid4().hex[:12]}"
+            df = _repeated(df, column, rule.within, flag)
+            helpers.append(flag)
+            predicate = F.col(flag)
         else:
             predicate = rule.fails(column, _field_type(df, check.field, schema))
         failures.append(Failure(rule.code_for(check.field), F.coalesce(predicate, F.lit(False))))
@@ -129,6 +189,9 @@ def error_codes(failures: Sequence[Failure]) -> Column:
     """Array of the failed codes, in declared order, repeats kept."""
     if not failures:
         return F.array().cast("array<string>")
+    if any(f.places is not None for f in failures):
+        none = F.array().cast("array<string>")
+        return F.flatten(F.array(*[f.places if f.places is not None else F.when(f.predicate, F.array(F.lit(f.code))).otherwise(none) for f in failures]))
     return F.array_compact(F.array(*[F.when(f.predicate, F.lit(f.code)) for f in failures]))
 
 
@@ -136,6 +199,8 @@ def error_text(failures: Sequence[Failure], sep: str = ", ") -> Column:
     """The failed codes joined by ``sep``; ``""`` when none failed."""
     if not failures:
         return F.lit("")
+    if any(f.places is not None for f in failures):
+        return F.array_join(error_codes(failures), sep)
     return F.concat_ws(sep, *[F.when(f.predicate, F.lit(f.code)) for f in failures])
 
 

@@ -8,6 +8,8 @@ several.  Built-in steps:
   that always follow the latest validation) and ``<name>_ok`` / ``<name>_ko``.
   ``codesColumn`` and ``stampColumn`` in its params name the added columns.
 * ``add_fields`` publishes its own name.
+* ``add_as_of`` publishes its own name: the input with columns of a second dataset, ``periods``, as they held on each
+  row's day (see :func:`flowgate.operators.periods.add_as_of`).
 """
 
 from __future__ import annotations
@@ -16,8 +18,10 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
-from flowgate.context import RunContext
+from flowgate.context import RunContext, SpecError
+from flowgate.functions.text import code_form
 from flowgate.operators.fields import add_fields
+from flowgate.operators.periods import add_as_of
 from flowgate.operators.validation import CODES_COLUMN, STAMP_COLUMN, checks_from_spec, validate
 from flowgate.plans.spec import StepSpec
 
@@ -40,7 +44,15 @@ def _add_fields(step: StepSpec, datasets: Mapping[str, DataFrame], ctx: RunConte
     return {step.name: add_fields(datasets[step.input], step.params.get("addFields", []), ctx)}
 
 
-_STEPS: dict[str, StepFunction] = {"validate_fields": _validate_fields, "add_fields": _add_fields}
+def _add_as_of(step: StepSpec, datasets: Mapping[str, DataFrame], ctx: RunContext) -> dict[str, DataFrame]:
+    p = step.params
+    if p["periods"] not in datasets:
+        raise SpecError(f"step {step.name!r} reads unknown dataset {p['periods']!r}")
+    form = {"form": code_form} if p.get("ignoreCase") else {}
+    return {step.name: add_as_of(datasets[step.input], datasets[p["periods"]], p["key"], p["periodKey"], p["day"], p["from"], p["to"], p["add"], **form)}
+
+
+_STEPS: dict[str, StepFunction] = {"validate_fields": _validate_fields, "add_fields": _add_fields, "add_as_of": _add_as_of}
 BUILTIN_STEPS = frozenset(_STEPS)
 
 
