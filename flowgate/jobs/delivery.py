@@ -68,6 +68,13 @@ def outcome_rows(ok: DataFrame | None, ko: DataFrame | None, columns: list[str])
 
 def typed_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the typed batches (Parquet in, Parquet out) and return what the two writes hold."""
+    ok, ko = (spark.read.parquet(folder) for folder in write_typed_batches(spark, data_dir))
+    return outcome_rows(ok, ko, ["batch_id", "name", "age", "office"]).select(
+        "batch_id", "name", "age", "office", "outcome", "codes")
+
+
+def write_typed_batches(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Run the standard dataflow over the typed batches; the folders of its accepted and its rejected rows."""
     out = new_run_dir(spark, "typed-batch")
     source = SourceSpec(PERSON_SOURCE, f"{data_dir.rstrip('/')}/person_records.parquet", "parquet")
     flow = standard_flow("person-typed", source, "parquet", f"{out}/events/person", f"{out}/discards/person")
@@ -75,10 +82,7 @@ def typed_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     failed = [r for r in reports if r.status != "written"]
     if failed:
         raise RuntimeError(f"typed batch ingest did not write: {failed}")
-    ok = spark.read.parquet(f"{out}/events/person/STANDARD_OK")
-    ko = spark.read.parquet(f"{out}/discards/person/STANDARD_KO")
-    return outcome_rows(ok, ko, ["batch_id", "name", "age", "office"]).select(
-        "batch_id", "name", "age", "office", "outcome", "codes")
+    return f"{out}/events/person/STANDARD_OK", f"{out}/discards/person/STANDARD_KO"
 
 
 def json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
