@@ -13,12 +13,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Encoding
 
 from flowgate.llm.blocks import documents
 from flowgate.llm.word_tokens import read_vocabulary, tokenizer
 
 VOCABULARY = "byte_bpe_50k.json"
 SECTION_END = r"\n"
+#: Up to so many section edges, asking for the token at each is faster than listing all tokens.
+FEW_EDGES = 50
 COUNTS = "doc_id long, field string, section int, first int, end int, n_tokens long"
 
 
@@ -33,6 +36,19 @@ def _sections(values: list[str | None], fields: tuple[str, ...], section_end: re
     return "".join(v or "" for v in values), sections
 
 
+def _tokens_before(encoding: Encoding, edges: list[int]) -> list[int] | np.ndarray:
+    """How many tokens start before each character of `edges`, which ascend from 0 to the end of the text.
+
+    Listing the offsets of all tokens takes long, so the encoder is asked for the tokens at a few edges instead. It
+    looks for each from the start, which doesn't pay for many edges, and it knows none for characters outside tokens.
+    """
+    if len(edges) <= FEW_EDGES:
+        found = [encoding.char_to_token(edge) for edge in edges[1:-1]]
+        if None not in found:
+            return [0, *(token + (encoding.token_to_chars(token)[0] < edge) for token, edge in zip(found, edges[1:-1], strict=True)), len(encoding)]
+    return np.searchsorted(np.fromiter((first for first, _ in encoding.offsets), np.int64), edges)
+
+
 def count_section_tokens(docs: DataFrame, vocabulary: str, fields: tuple[str, ...] = ("text",), section_end: str = SECTION_END) -> DataFrame:
     """Tokens (doc_id, field, section, first, end, n_tokens) of every section of every document.
 
@@ -53,9 +69,7 @@ def count_section_tokens(docs: DataFrame, vocabulary: str, fields: tuple[str, ..
                 counts = [np.empty(0, np.int64)]
                 encodings = encoder.encode_batch([text for text, _ in rows], add_special_tokens=False)
                 for doc_id, (_, sections), encoding in zip(part.columns[0].to_pylist(), rows, encodings, strict=True):
-                    starts = np.fromiter((first for first, _ in encoding.offsets), np.int64)
-                    edges = np.array([first for *_, first, _ in sections] + [sections[-1][3]])
-                    counts.append(np.diff(np.searchsorted(starts, edges)))
+                    counts.append(np.diff(_tokens_before(encoding, [first for *_, first, _ in sections] + [sections[-1][3]])))
                     ids += [doc_id] * len(sections)
                     for column, values in zip(columns, zip(*sections, strict=True), strict=True):
                         column += values
