@@ -25,6 +25,8 @@ MISSED = 5e-7
 #: Standard errors by which signatures may differ more than those of a pair just similar enough.
 ERRORS = 6.3
 PORTION = 1 << 16
+#: Text in a block of documents that look up their rarest shingles; each shingle takes several times its text.
+BLOCK_BYTES = 4 << 20
 
 
 class Limits(NamedTuple):
@@ -171,7 +173,7 @@ def _rare_shingles(docs: DataFrame, percent: int) -> DataFrame:
             parts.append(pa.table({"doc": pa.array([doc] * len(found), pa.int64()), "key": own[places[found]].view(np.int64), "place": found}))
         return pa.concat_tables(parts)
 
-    blocks = saved(pack_documents(docs))
+    blocks = saved(pack_documents(docs, block_bytes=BLOCK_BYTES))
     return answered(blocks, combine(ask(blocks, keys_of, bucket_bits(docs)), np.add), rank, "doc long, key long, place long")
 
 
