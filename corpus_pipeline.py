@@ -53,7 +53,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every text, and the text they decode to."""
     vocabulary = read_vocabulary()
-    return decode(encode(docs, vocabulary), vocabulary)
+    # Saved in between, so that no executor encodes and decodes at once.
+    return decode(saved(encode(docs, vocabulary)), vocabulary)
 
 
 STAGES = [
