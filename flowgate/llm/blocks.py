@@ -17,6 +17,7 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
+from flowgate.sources.fs import delete_own
 from flowgate.workspace import new_run_dir
 
 BLOCK_BYTES = 12 << 20
@@ -151,5 +152,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def saved_over(df: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Save rows worked out from `earlier`, a table that `saved` wrote in this run, and then remove that table."""
+    later = saved(df)
+    for folder in {path.rsplit("/", 1)[0] for path in earlier.inputFiles()}:
+        delete_own(df.sparkSession, folder)
+    return later
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")

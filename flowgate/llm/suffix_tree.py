@@ -19,11 +19,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowgate.llm.blocks import answered, ask, bucket_bits, combine, documents, expand, pack_documents, saved, squeeze, unpack
+from flowgate.llm.blocks import answered, ask, bucket_bits, combine, documents, expand, pack_documents, saved, saved_over, squeeze, unpack
 from flowgate.llm.words import mix, text_bytes, window_hashes, word_hashes
 
 DEPTH = 3
 LEAST = 20
+#: Text in a block of documents; its counts and contexts take many times as much memory.
+BLOCK_BYTES = 4 << 20
 DIVERGENCE = 0.05
 END = np.uint64(0x5BD1E995)
 #: Sums of fractions are exchanged as integers of these units.
@@ -129,9 +131,10 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = DEPTH, least: in
             added[-1][at] = part
         return _counted(packed or body, counts + added, tokens.training)
 
-    blocks = saved(pack_documents(docs, "held_out"))
+    blocks = saved(pack_documents(docs, "held_out", block_bytes=BLOCK_BYTES))
     for _ in range(min(depth, 2)):
-        blocks = saved(answered(blocks.select("block", "body"), combine(ask(blocks, local_counts, bits), np.add), add_counts, COUNTED))
+        counted = answered(blocks.select("block", "body"), combine(ask(blocks, local_counts, bits), np.add), add_counts, COUNTED)
+        blocks = saved_over(counted, blocks)
     total, vocabulary = (x or 0.0 for x in blocks.agg(F.sum("n"), F.sum("n_distinct")).first())
 
     def local_sums(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
