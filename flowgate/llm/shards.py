@@ -19,6 +19,8 @@ from flowgate.llm.words import mix
 
 SHARDS = 40
 ROUNDS = 6
+#: Parts in which rows are numbered. Row numbers depend on it, so it must not follow a session's settings.
+BUCKETS = 1 << 14
 
 
 def permute(rows: np.ndarray, total: int, seed: int = 0) -> np.ndarray:
@@ -38,11 +40,10 @@ def permute(rows: np.ndarray, total: int, seed: int = 0) -> np.ndarray:
 
 
 def number_rows(df: DataFrame, *order: str) -> DataFrame:
-    """Add `row`: gapless numbers from 0, the same on every run for rows that differ in `order`."""
-    buckets = 16 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df = df.withColumn("bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)).cast("int"))
+    """Add `row`: gapless numbers from 0, the same on every run and cluster for rows that differ in `order`."""
+    df = df.withColumn("bucket", F.pmod(F.xxhash64(*order), F.lit(BUCKETS)).cast("int"))
     sizes = dict(df.groupBy("bucket").count().collect())
-    before = [0, *accumulate(sizes.get(b, 0) for b in range(buckets))]
+    before = [0, *accumulate(sizes.get(b, 0) for b in range(BUCKETS))]
     offsets = df.sparkSession.createDataFrame(list(enumerate(before[:-1])), "bucket int, before long")
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy(*order))
     return df.withColumn("rank", rank).join(F.broadcast(offsets), "bucket").withColumn("row", F.col("before") + F.col("rank") - 1).drop("bucket", "rank", "before")

@@ -17,6 +17,16 @@ def test_permutation_is_one_to_one_and_seeded(total):
         assert (permute(rows, total) != permute(rows, total, seed=1)).mean() > 0.9
 
 
+def test_places_do_not_depend_on_the_session(spark):
+    docs = frame(spark, list(enumerate(f"text {i}" for i in range(300))))
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    for partitions in ("8", "13"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        found.append({r.doc_id: (r.shard, r.slot) for r in assign_shards(docs, 7).collect()})
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]
+
+
 def test_shards_are_equal_gapless_and_repeatable(spark):
     texts = [*enumerate([*ODD, *(f"text {i}" for i in range(200))]), (3, ""), (3, ""), (None, None)]
     found = assign_shards(frame(spark, texts), 7).collect()
