@@ -14,8 +14,11 @@ schema grows beyond that many members.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +28,8 @@ from flowgate.sources import fs
 from flowgate.sources.landing import classify_lines
 
 NUMBERS = (LongType, DoubleType, DecimalType)
+PARALLEL_BATCHES = 4
+"""Batches of files whose schemas are inferred side by side."""
 
 
 def file_records(lines: DataFrame) -> DataFrame:
@@ -113,17 +118,19 @@ def _inferred(
     )
     folder = f"{scratch.rstrip('/')}/_inference-{uuid.uuid4().hex[:12]}"
     try:
-        records.write.partitionBy("batch").option("mapreduce.fileoutputcommitter.algorithm.version", "2").text(folder)
-        keys = {r["k"]: r["file"] for r in lines.select("file").distinct().select("file", key.alias("k")).collect()}
-        schemas: list[dict[str, StructType]] = [{} for _ in readers]
-        for b in range(batches):
-            part = f"{folder}/batch={b}"
-            if not fs.exists(spark, part):
-                continue
-            for options, found in zip(readers, schemas, strict=True):
-                for field in spark.read.options(**options).json(part).schema.fields:
-                    if field.name in keys and isinstance(field.dataType, StructType):
-                        found[keys[field.name]] = field.dataType
+        # A few files for each batch, however many tasks read the lines.
+        records.hint("rebalance", "batch").write.partitionBy("batch").option("mapreduce.fileoutputcommitter.algorithm.version", "2").text(folder)
+        keys = {"f" + hashlib.sha256(file.encode()).hexdigest(): file for file in files}
+
+        def infer(part: str, options: dict[str, str]) -> list[StructField]:
+            return spark.read.options(**options).json(part).schema.fields
+
+        parts = [f.path for f in fs.list_dir(spark, folder) if f.is_dir]
+        schemas = []
+        with ThreadPoolExecutor(max_workers=PARALLEL_BATCHES) as pool:
+            for options in readers:
+                fields = chain.from_iterable(pool.map(infer, parts, repeat(options)))
+                schemas.append({keys[f.name]: f.dataType for f in fields if f.name in keys and isinstance(f.dataType, StructType)})
         return schemas
     finally:
         if fs.exists(spark, folder):

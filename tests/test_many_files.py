@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowgate.sources import fs, landing
+from flowgate.sources.inference import per_file_schemas
 from flowgate.sources.readers import SourceSpec, read_source
 
 
@@ -49,3 +50,18 @@ def test_landed_files_hold_their_lines_in_order(spark, scratch, monkeypatch, by_
     assert gzip.decompress((root / "a/b/z.json.gz").read_bytes()) == expected[1]
     assert (root / "a/none.json").read_bytes() == b"" == gzip.decompress((root / "none.gz").read_bytes())
     assert len([f for f in root.rglob("*") if f.is_file() and not f.name.endswith(".crc")]) == 4
+
+
+def test_schemas_by_file_are_inferred_from_few_written_files(spark, scratch, monkeypatch):
+    lines = spark.range(400, numPartitions=40).select(
+        (F.col("id") % 10).cast("string").alias("file"), F.concat(F.lit('{"a'), F.col("id") % 10, F.lit('": 1}')).alias("text"))
+    written, delete = [], fs.delete_own
+
+    def count_and_delete(session, path):
+        written.extend(Path(path.removeprefix("file:")).glob("batch=*/part-*"))
+        delete(session, path)
+
+    monkeypatch.setattr(fs, "delete_own", count_and_delete)
+    schemas = per_file_schemas(spark, lines, f"{scratch}/schemas", files_per_job=2)
+    assert {file: schema.names for file, schema in schemas.items()} == {str(i): [f"a{i}"] for i in range(10)}
+    assert 0 < len(written) <= 10
