@@ -31,6 +31,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from flowgate.context import RunContext
@@ -68,10 +69,17 @@ def arrival_stream(
     spark: SparkSession, pattern: str, schema: StructType | str, max_files: int = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
     """A streaming DataFrame of the records in newly landed files, with their file path."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).option("maxFileAge", ANY_AGE).json(pattern)
+    with fs.few_listing_tasks(spark):
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).option("maxFileAge", ANY_AGE).json(pattern)
     return whole_corrupt_rows(stream).withColumn(FILE_COLUMN, F.col("_metadata.file_path"))
 
 
+def take_landed(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+    """Run a file stream over every file that has landed since the last run, then stop (``availableNow``)."""
+    with fs.few_listing_tasks(spark):
+        writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
 def _present_files(spark: SparkSession, pattern: str) -> list[str]:
     entries = fs.glob(spark, pattern)
     found = [f for f in entries if not f.is_dir] + [g for f in entries if f.is_dir for g in fs.list_dir(spark, f.path) if not g.is_dir]
@@ -119,16 +127,10 @@ def run_on_arrival(
     checkpoint: str,
     max_files: int = MAX_FILES_PER_TRIGGER,
 ) -> None:
-    """Process every file that has landed since the last run, then stop (``availableNow``)."""
+    """Process every file that has landed since the last run, then stop."""
     present = _present_files(spark, pattern)
     stream = arrival_stream(spark, pattern, schema, max_files)
-    query = (
-        stream.writeStream.foreachBatch(lambda df, i: _handle_batch(checks, out, df, i))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    take_landed(spark, stream.writeStream.foreachBatch(lambda df, i: _handle_batch(checks, out, df, i)), checkpoint)
     _audit_files_without_rows(spark, present, out.audit)
 
 
@@ -149,13 +151,7 @@ def run_rejection_counts(
     def publish(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(batch_folder(counts, batch_id))
 
-    query = (
-        per_code.writeStream.outputMode("complete").foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    take_landed(spark, per_code.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
 
 def latest_counts(spark: SparkSession, counts: str) -> DataFrame | None:

@@ -20,7 +20,7 @@ from flowgate.sources import fs
 from flowgate.sources.inference import merge_types, per_file_types, readable, schema_rows
 from flowgate.sources.landing import classify_lines
 from flowgate.sources.readers import CORRUPT_COLUMN
-from flowgate.streaming.arrival import ANY_AGE, MAX_FILES_PER_TRIGGER
+from flowgate.streaming.arrival import ANY_AGE, MAX_FILES_PER_TRIGGER, take_landed
 
 CHANGES = "file_path string, column_path string, old_type string, new_type string"
 MERGED = "schema_json string"
@@ -73,10 +73,8 @@ def run_schema_on_arrival(spark: SparkSession, pattern: str, folder: str, max_fi
 
     The result equals inference over all files at once, but for empty objects, which count as no value.
     """
-    lines = spark.readStream.option("maxFilesPerTrigger", max_files).option("maxFileAge", ANY_AGE).text(pattern).select(
+    with fs.few_listing_tasks(spark):
+        landed = spark.readStream.option("maxFilesPerTrigger", max_files).option("maxFileAge", ANY_AGE).text(pattern)
+    lines = landed.select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("modified"), F.col("value").alias("text"))
-    query = (
-        lines.writeStream.foreachBatch(lambda batch, batch_id: _take(folder, batch, batch_id))
-        .option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
+    take_landed(spark, lines.writeStream.foreachBatch(lambda batch, batch_id: _take(folder, batch, batch_id)), f"{folder}/_checkpoint")

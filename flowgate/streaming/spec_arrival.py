@@ -17,7 +17,7 @@ from flowgate.context import RunContext, SpecError
 from flowgate.plans.dataflow import overlaps, raise_failures, run_dataflow
 from flowgate.plans.spec import DataflowSpec
 from flowgate.sinks.writers import sink_targets
-from flowgate.streaming.arrival import FILE_COLUMN, MAX_FILES_PER_TRIGGER, arrival_stream
+from flowgate.streaming.arrival import FILE_COLUMN, MAX_FILES_PER_TRIGGER, arrival_stream, take_landed
 
 
 def run_spec_on_arrival(
@@ -49,5 +49,4 @@ def run_spec_on_arrival(
         raise_failures(reports)
 
     stream = arrival_stream(spark, source.path, schema, max_files)
-    query = stream.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    take_landed(spark, stream.writeStream.foreachBatch(take), checkpoint)
