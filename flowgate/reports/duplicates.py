@@ -7,18 +7,19 @@
 * :func:`similar_names` finds pairs of name forms with trigram Jaccard
   similarity at or above a threshold with an exact set-similarity join
   (prefix filtering, as in Vernica, Carey and Li, SIGMOD 2010): two sets with
-  Jaccard >= t must share a token among their ``n - ceil(t*n) + 1`` rarest
-  tokens, so candidates come only from equi-joins on rare prefix tokens, never
-  from all pairs of a group.  Every candidate is then verified exactly.
+  Jaccard >= t share two tokens among their ``n - ceil(t*n) + 2`` rarest ones,
+  so candidates come only from equi-joins on pairs of rare tokens.  Where two
+  forms meet, a bitmap of their tokens rules out nearly all that differ too
+  much, and only the rest is shuffled again and compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 
 def exact_copies(df: DataFrame, show: Sequence[str], copies_column: str = "copies") -> DataFrame:
@@ -81,6 +82,31 @@ def trigrams(form: Column) -> Column:
     )
 
 
+FREQUENCY_BUCKETS = 4096
+"""Trigrams are counted in so many hash buckets. The counts only order trigrams, so sharing a bucket does no harm."""
+MOST_PAIRED = 64
+"""Forms with more trigrams than this meet by single ones, as their pairs would be too many."""
+
+
+def _bucket(value: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(value), F.lit(buckets)).cast("int")
+
+
+def _meeting_keys(group: Column, grams: Column, threshold: float) -> Column:
+    """Keys of which two forms share one if their similarity is at least ``threshold``; ``grams`` come rare ones first."""
+    n = F.size(grams)
+    spare = (n - F.ceil(n * F.lit(threshold) - F.lit(1e-9))).cast("int")
+    rare = F.slice(grams, F.lit(1), spare + 2)
+    pairs = F.flatten(F.transform(rare, lambda a, i: F.transform(F.slice(rare, i + 2, n), lambda b: F.xxhash64(group, a, b))))
+    single = F.transform(F.slice(grams, F.lit(1), spare + 1), lambda a: F.xxhash64(group, a))
+    none = F.array().cast("array<bigint>")
+    # A form can have a single trigram in common with another only if both are short.
+    return F.concat(
+        F.when(n <= MOST_PAIRED, pairs).otherwise(none),
+        F.when((n * F.lit(threshold) <= 1) | (n >= MOST_PAIRED * threshold), single).otherwise(none),
+    )
+
+
 def similar_names(forms: DataFrame, group: str, form: str, threshold: float = 0.8) -> DataFrame:
     """Pairs ``(group, name_a, name_b, similarity)`` with trigram Jaccard >= ``threshold``.
 
@@ -89,37 +115,26 @@ def similar_names(forms: DataFrame, group: str, form: str, threshold: float = 0.
     """
     eps = 1e-9
     sets = forms.select(F.col(group).alias("g"), F.col(form).alias("f")).distinct().withColumn("grams", trigrams(F.col("f")))
-    sets = sets.where(F.size("grams") > 0).withColumn("n", F.size("grams"))
-    # Global token frequencies give the rare-first order; the table is bounded by distinct trigrams.
-    freq = sets.select(F.explode("grams").alias("t")).groupBy("t").agg(F.count(F.lit(1)).alias("tf"))
-    tokens = sets.select("g", "f", "n", F.explode("grams").alias("t")).join(freq, "t")
-    prefix_len = (F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(eps)) + 1).cast("int")
-    ranked = tokens.withColumn(
-        "rk",
-        F.row_number().over(Window.partitionBy("g", "f").orderBy("tf", "t")),
-    )
-    prefix = ranked.where(F.col("rk") <= prefix_len).select("g", "f", "n", "t")
-    a, b = prefix.alias("a"), prefix.alias("b")
-    candidates = (
-        a.join(
-            b,
-            (F.col("a.g") == F.col("b.g"))
-            & (F.col("a.t") == F.col("b.t"))
-            & (F.col("a.f") < F.col("b.f"))
-            & (F.col("a.n") >= F.col("b.n") * F.lit(threshold) - F.lit(eps))
-            & (F.col("b.n") >= F.col("a.n") * F.lit(threshold) - F.lit(eps)),
-        )
-        .select(F.col("a.g").alias("g"), F.col("a.f").alias("fa"), F.col("b.f").alias("fb"))
-        .distinct()
-    )
-    grams = sets.select("g", "f", "grams")
-    ga = grams.withColumnRenamed("f", "fa").withColumnRenamed("grams", "ga")
-    gb = grams.withColumnRenamed("f", "fb").withColumnRenamed("grams", "gb")
-    scored = candidates.join(ga, ["g", "fa"]).join(gb, ["g", "fb"])
-    inter = F.size(F.array_intersect("ga", "gb"))
-    union = F.size(F.array_union("ga", "gb"))
-    return (
-        scored.withColumn("similarity", inter / union)
-        .where(inter >= F.lit(threshold) * union - F.lit(eps))
-        .select(F.col("g").alias(group), F.col("fa").alias("name_a"), F.col("fb").alias("name_b"), "similarity")
-    )
+    sets = sets.where(F.size("grams") > 0)
+    counts = np.zeros(FREQUENCY_BUCKETS, np.int64)
+    buckets = sets.select(F.explode(F.transform("grams", lambda t: _bucket(t, FREQUENCY_BUCKETS))).alias("bucket"))
+    for bucket, n in buckets.groupBy("bucket").count().collect():
+        counts[bucket] = n
+    seen = F.lit(counts)
+    by_count = F.array_sort(F.transform("grams", lambda t: F.struct(F.get(seen, _bucket(t, FREQUENCY_BUCKETS)).alias("n"), t.alias("t"))))
+    bit = F.aggregate("grams", F.lit(0).cast("bigint"), lambda bits, t: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), _bucket(t, 64))))
+    keyed = sets.select("g", "f", F.size("grams").alias("n"), bit.alias("bits"), F.transform(by_count, lambda t: t["t"]).alias("rare_first"))
+    keyed = keyed.select("g", "f", "n", "bits", F.explode(_meeting_keys(F.col("g"), F.col("rare_first"), threshold)).alias("k"))
+    a, b = keyed.alias("a"), keyed.alias("b")
+    # Every bit that differs stands for another trigram that only one of the forms has.
+    most_different = (F.col("a.n") + F.col("b.n")) * F.lit((1 - threshold) / (1 + threshold)) + F.lit(eps)
+    near = a.join(
+        b,
+        (F.col("a.k") == F.col("b.k"))
+        & (F.col("a.g") == F.col("b.g"))
+        & (F.col("a.f") < F.col("b.f"))
+        & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= most_different),
+    ).select(F.col("a.g").alias(group), F.col("a.f").alias("name_a"), F.col("b.f").alias("name_b"))
+    ga, gb = trigrams(F.col("name_a")), trigrams(F.col("name_b"))
+    similarity = F.size(F.array_intersect(ga, gb)) / F.size(F.array_union(ga, gb))
+    return near.groupBy(group, "name_a", "name_b").agg(F.any_value(similarity).alias("similarity")).where(F.col("similarity") >= threshold - eps)

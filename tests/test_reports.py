@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import json
 import math
+import random
 import unicodedata
 from collections import defaultdict
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from flowgate.jobs import record_reports, spec_checks
-from flowgate.reports.duplicates import similar_names
+from flowgate.reports.duplicates import _meeting_keys, similar_names
 
 
 def _records(data_dir):
@@ -86,6 +88,26 @@ def test_similar_names_equals_brute_force(spark):
         assert got[k] == pytest.approx(want[k])
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_similar_names_of_any_length_equal_brute_force(spark, threshold):
+    # Made-up forms: a single trigram, few different letters, and more trigrams than are paired.
+    draw = random.Random(3)
+    long = ["".join(draw.choices("abcdefgh 🙂é", k=n)) for n in (60, 75, 82, 90, 200)]
+    forms = {"aaa", "aaaa", "aaaaa", "aab", "aaab", "abab", "ababab", *long, *(f[:-k] for f in long for k in (1, 9, 14)), *(f"x{f}" for f in long)}
+    forms |= {"".join(draw.choices("ab", k=draw.randint(3, 9))) for _ in range(150)}
+    got = similar_names(spark.createDataFrame([("A", f) for f in forms], "office string, form string"), "office", "form", threshold).collect()
+    grams = {f: _trigrams(f) for f in forms}
+    want = {(a, b) for a in forms for b in forms if a < b and len(grams[a] & grams[b]) >= threshold * len(grams[a] | grams[b])}
+    assert sorted((r.name_a, r.name_b) for r in got) == sorted(want)
+
+
+def test_forms_with_one_rare_trigram_in_common_do_not_meet(spark):
+    made_up = spark.createDataFrame([(list("abcdefghij"),), (list("aklmnopqrs"),), (list("abcdefghix"),)], "grams array<string>")
+    one, other, near = (set(r[0]) for r in made_up.select(_meeting_keys(F.lit("A"), F.col("grams"), 0.8)).collect())
+    assert not one & other
+    assert one & near
+
+
 def test_near_duplicate_persons_on_tables(spark, small):
     got = record_reports.near_duplicate_persons(spark, small).collect()
     for r in got:
