@@ -57,7 +57,7 @@ def batch_folder(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/microbatch-{batch_id:09d}"
 
 
-MAX_FILES_PER_TRIGGER = 1000
+MAX_FILES_PER_TRIGGER = 10_000
 """A backlog of landed files is taken in micro-batches of at most this many files."""
 
 

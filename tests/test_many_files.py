@@ -6,9 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from flowgate.operators.validation import STANDARD_CHECKS
 from flowgate.sources import fs, landing
 from flowgate.sources.inference import per_file_schemas
 from flowgate.sources.readers import SourceSpec, read_source
+from flowgate.streaming.arrival import latest_counts, run_rejection_counts
 
 
 def most_tasks(spark, group, work):
@@ -65,3 +67,14 @@ def test_schemas_by_file_are_inferred_from_few_written_files(spark, scratch, mon
     schemas = per_file_schemas(spark, lines, f"{scratch}/schemas", files_per_job=2)
     assert {file: schema.names for file, schema in schemas.items()} == {str(i): [f"a{i}"] for i in range(10)}
     assert 0 < len(written) <= 10
+
+
+def test_a_backlog_of_small_files_is_taken_in_one_micro_batch(spark, scratch):
+    folder = Path(scratch) / "backlog"
+    folder.mkdir()
+    for i in range(1100):
+        (folder / f"{i}.json").write_text('{"name": "a", "age": 1}\n')
+    counts = f"{scratch}/counts"
+    run_rejection_counts(spark, f"{folder}/*", "name string, age long, office string, _corrupt_record string", STANDARD_CHECKS, counts, f"{scratch}/checkpoint")
+    assert [(r.code, r.rows) for r in latest_counts(spark, counts).collect()] == [("ERR_OFFICE_EMPTY", 1100)]
+    assert len(fs.list_dir(spark, counts)) == 1
