@@ -2,11 +2,15 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
+from flowgate.llm.blocks import SHUFFLE_CLEANUP
 from flowgate.llm.suffix_tree import score_texts
+from flowgate.workspace import shared_root
 from tests.llm.texts import ODD, frame, passages
 
 LEAST, DIVERGENCE = 8, 0.05
@@ -90,3 +94,16 @@ def test_no_documents_and_nothing_to_learn_from(spark):
     assert score_texts(frame(spark, []), F.lit(False)).count() == 0
     row, = score_texts(frame(spark, [(None, "a b")]), F.lit(True)).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score, row.score) == (3, 0, 0, 0.0, 0.0)
+
+
+def test_no_step_stores_more_than_the_texts(spark):
+    """Counts of every token would take more room than the texts. The words are made up."""
+    rng = random.Random(7)
+    texts = [(i, " ".join(f"w{min(rng.randrange(1, 4000), rng.randrange(1, 4000))}" for _ in range(3000))) for i in range(60)]
+    cleanup = spark.conf.get(SHUFFLE_CLEANUP)
+    folder = Path(shared_root(spark).removeprefix("file:")) / "flowgate"
+    earlier = set(folder.glob("corpus-*"))
+    score_texts(frame(spark, texts), F.col("doc_id") % 3 == 0)
+    stored = [sum(f.stat().st_size for f in new.glob("*.parquet")) for new in set(folder.glob("corpus-*")) - earlier]
+    assert max(stored) < 1.3 * len(zstandard.compress("".join(text for _, text in texts).encode()))
+    assert spark.conf.get(SHUFFLE_CLEANUP) == cleanup
