@@ -1,6 +1,6 @@
 """Data-quality reports over validated datasets.
 
-All of them are single aggregations: predicates are summed as 0/1 columns, so
+Nearly all of them are single aggregations: predicates are summed as 0/1 columns, so
 Spark combines partial counts map-side and shuffles one small row per group and
 partition, however hot a group is.  Nothing is exploded per row.
 """
@@ -8,6 +8,7 @@ partition, however hot a group is.  Nothing is exploded per row.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -129,29 +130,19 @@ def completeness_profile(df: DataFrame) -> DataFrame:
     null for other types); and the exact number of distinct non-null values.
 
     Distinct values compare by content: NaN is one value, arrays and structs
-    compare element by element.  Spark evaluates the distinct counts of all
-    columns in one aggregation (an Expand over the columns, then a shuffle on
-    (column, value)), so a hot value is pre-aggregated before it moves.
+    compare element by element.  Each column is counted by value on its own, so
+    rows to group hold one value only, and a hot value is pre-aggregated before
+    it moves.  A columnar source is read once in all, column by column.
     """
-    aggs = []
-    for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
-        aggs.append(_count_if(c.isNull()).alias(f"n_{field.name}"))
-        if isinstance(field.dataType, StringType):
-            aggs.append(_count_if(c.isNotNull() & (F.trim(c) == F.lit(""))).alias(f"b_{field.name}"))
-        aggs.append(F.count_distinct(c).cast("bigint").alias(f"d_{field.name}"))
-    row = df.agg(*aggs)
-    structs = []
+    value = F.col("value")
+
+    def rows_where(predicate: Column) -> Column:
+        return F.sum(F.when(predicate, F.col("rows")).otherwise(F.lit(0)))
+
+    profiles = []
     for field in df.schema.fields:
-        blanks = (
-            F.col(f"`b_{field.name}`") if isinstance(field.dataType, StringType) else F.lit(None).cast("bigint")
-        )
-        structs.append(
-            F.struct(
-                F.lit(field.name).alias("column"),
-                F.col(f"`n_{field.name}`").alias("nulls"),
-                blanks.alias("blanks"),
-                F.col(f"`d_{field.name}`").alias("distinct_values"),
-            )
-        )
-    return row.select(F.inline(F.array(*structs)))
+        by_value = df.select(F.col(f"`{field.name}`").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
+        blanks = rows_where(F.trim(value) == F.lit("")) if isinstance(field.dataType, StringType) else F.lit(None).cast("bigint")
+        counts = by_value.agg(rows_where(value.isNull()).alias("nulls"), blanks.alias("blanks"), F.count(value).alias("distinct_values"))
+        profiles.append(counts.select(F.lit(field.name).alias("column"), "nulls", "blanks", "distinct_values"))
+    return reduce(DataFrame.unionByName, profiles)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from flowgate.jobs import record_reports, spec_checks
 from flowgate.reports.duplicates import _meeting_keys, similar_names
+from flowgate.reports.quality import completeness_profile
 
 
 def _records(data_dir):
@@ -190,3 +191,11 @@ def test_spec_lint_finds_every_problem(spark, tiny):
                     want.add((spec_id, flow["name"], "empty_paths", sink["name"]))
     got = {(r.spec_id, r.dataflow, r.kind, r.detail) for r in spec_checks.spec_problems(spark, tiny).collect()}
     assert got == want
+
+
+def test_completeness_profile_groups_one_column_at_a_time(spark, capsys):
+    rows = [("a", math.nan, ["x"]), ("a", math.nan, ["x"]), (" ", 0.0, [None]), ("", -0.0, []), (None, None, None)]
+    profile = completeness_profile(spark.createDataFrame(rows, "text string, number double, list array<string>"))
+    assert {tuple(r) for r in profile.collect()} == {("text", 1, 2, 3), ("number", 1, None, 2), ("list", 1, None, 3)}
+    profile.explain()
+    assert "Expand" not in capsys.readouterr().out  # that would make a wide row of every value
