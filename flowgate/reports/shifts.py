@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,14 +22,15 @@ def record_runs(df: DataFrame, run: str, started: str, checks: Sequence[Check],
     """Add the figures of every run in ``df`` to the table ``audit``: its rows, and how many failed each check.
 
     ``run`` names the column that tells runs apart, ``started`` the one whose least value orders them. The figures
-    replace those that the table holds of the same runs, so a repeated run counts once.
+    replace those that the table holds of the same runs, so a repeated run counts once. Each call adds one folder,
+    however many runs it records, and readers take the latest figures of every run.
     """
     prepared, failures, _ = prepare(df, checks, ctx)
     counts = [F.count_if(f.predicate).alias(f"failed{i}") for i, f in enumerate(failures)]
     runs = prepared.groupBy(run).agg(F.min(started).alias("started"), F.count(F.lit(1)).alias("rows"), *counts)
     codes = F.array(*(F.struct(F.lit(f.code).alias("code"), F.col(f"failed{i}").alias("failed")) for i, f in enumerate(failures)))
     figures = runs.select(run, "started", "rows", F.inline(codes)).select("started", "code", "rows", "failed", run)
-    figures.coalesce(1).write.partitionBy(run).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(audit)
+    figures.coalesce(1).write.parquet(f"{audit}/recorded={time.time_ns()}")
 
 
 def rejection_shifts(spark: SparkSession, run: str, run_type: str, audit: str) -> DataFrame:
@@ -37,7 +39,9 @@ def rejection_shifts(spark: SparkSession, run: str, run_type: str, audit: str) -
     ``changed`` tells whether the run's share lies further from the earlier one than chance explains. It is null for
     the first run, and where failures are too few or too many to tell.
     """
-    figures = spark.read.schema(f"{AUDIT}, {run} {run_type}").parquet(audit)
+    recorded = spark.read.schema(f"{AUDIT}, {run} {run_type}, recorded bigint").parquet(audit)
+    latest = F.max("recorded").over(Window.partitionBy(run))
+    figures = recorded.withColumn("_latest", latest).where("recorded = _latest").drop("recorded", "_latest")
     earlier = Window.partitionBy("code").orderBy("started", run).rowsBetween(Window.unboundedPreceding, -1)
     p, share = F.col("earlier_share"), F.col("failed") / F.col("rows")
     figures = figures.withColumn("_before", F.sum("rows").over(earlier)).withColumn("earlier_share", F.sum("failed").over(earlier) / F.col("_before"))

@@ -26,3 +26,11 @@ def test_only_the_planted_jump_is_reported(spark, tmp_path):
     assert found[0, "ERR_X_NULL"].earlier_share is None and found[0, "ERR_X_NULL"].changed is None
     assert {found[run, "ERR_Y_NULL"].changed for run in range(10)} == {None}
     assert found[3, "ERR_X_NULL"].failed == lacking[3] and found[3, "ERR_X_NULL"].earlier_share == sum(lacking[:3]) / 1200
+
+
+def test_files_do_not_grow_in_number_with_the_runs(spark, tmp_path):
+    rows = spark.range(400).selectExpr("id % 40 AS run", "timestamp_seconds(id % 40) AS started", "CAST(id AS string) AS name")
+    for _ in range(2):
+        record_runs(rows, "run", "started", [Check("name", "notNull")], f"{tmp_path}/audit")
+    assert len(list(tmp_path.glob("audit/**/part-*"))) == 2
+    assert {(r.run, r.rows) for r in rejection_shifts(spark, "run", "bigint", f"{tmp_path}/audit").collect()} == {(run, 10) for run in range(40)}
